@@ -1,0 +1,118 @@
+"""Principal components of a long matrix through its Gram matrix.
+
+Observations are one axis of the matrix (here usually sample columns) and
+features the other. Each task packs its features into a dense block, centres
+(and optionally scales) them over the observations, and adds the block's
+contribution X_bᵀX_b to an observations x observations Gram matrix; Spark sums
+the partial matrices. Only that aggregate, whose size is fixed by the number
+of observations and checked, is decomposed; loadings are then one more
+distributed pass over the features.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+
+# Largest observation count whose Gram matrix is decomposed in one place (about 128 MB).
+MAX_OBSERVATIONS = 4096
+
+GRAM_SCHEMA = StructType([StructField("i", IntegerType()), StructField("row", ArrayType(DoubleType()))])
+
+
+def _prepare(x: np.ndarray, scale: bool) -> np.ndarray:
+    """Centre each feature (row) over observations; divide by its population std if asked."""
+    xc = x - x.mean(axis=1, keepdims=True)
+    if scale:
+        sd = np.sqrt((xc * xc).mean(axis=1, keepdims=True))
+        xc = np.divide(xc, sd, out=np.zeros_like(xc), where=sd > 0)
+    return xc
+
+
+def gram_matrix(features: DataFrame, n_obs: int, scale: bool = False) -> np.ndarray:
+    """Σ over features of x xᵀ for centred (optionally standardised) feature vectors.
+
+    `features` has a column `vec`: one complete array of length n_obs per
+    feature. Returns the n_obs x n_obs Gram matrix.
+    """
+    if n_obs > MAX_OBSERVATIONS:
+        raise ValueError(f"{n_obs} observations exceed the Gram-matrix limit of {MAX_OBSERVATIONS}")
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = np.zeros((n_obs, n_obs))
+        seen = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            xc = _prepare(np.vstack(pdf["vec"].to_numpy()), scale)
+            acc += xc.T @ xc
+            seen = True
+        if seen:
+            yield pd.DataFrame({"i": np.arange(n_obs, dtype=np.int32), "row": list(acc)})
+
+    parts = features.select("vec").mapInPandas(partial, GRAM_SCHEMA)
+    summed = parts.groupBy("i").applyInPandas(
+        lambda pdf: pd.DataFrame({"i": [int(pdf["i"].iloc[0])], "row": [np.sum(np.vstack(pdf["row"].to_numpy()), axis=0)]}),
+        GRAM_SCHEMA,
+    )
+    k = np.zeros((n_obs, n_obs))
+    for r in summed.collect():
+        k[r["i"], :] = np.asarray(r["row"])
+    return (k + k.T) / 2
+
+
+def eigen(k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Eigenvalues (descending, negatives from rounding clipped to 0) and eigenvectors."""
+    vals, vecs = np.linalg.eigh(k)
+    order = np.argsort(vals)[::-1]
+    return np.clip(vals[order], 0.0, None), vecs[:, order]
+
+
+def keep_until(ratios: np.ndarray, threshold: float) -> int:
+    """The fewest leading components whose cumulative ratio is strictly above `threshold`."""
+    cum = np.cumsum(ratios)
+    above = np.nonzero(cum > threshold)[0]
+    return int(above[0]) + 1 if len(above) else len(ratios)
+
+
+LOADING_SCHEMA = StructType([
+    StructField("id", LongType()), StructField("component", IntegerType()), StructField("loading", DoubleType()),
+])
+
+
+def loadings(features: DataFrame, u: np.ndarray, s: np.ndarray, scale: bool = False) -> DataFrame:
+    """Loading of every feature on each component: (centred feature · u_k) / s_k.
+
+    `u` (observations x components) and `s` are small and travel with the task
+    closure; the features are streamed once.
+    """
+    comps = u.shape[1]
+
+    def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            xc = _prepare(np.vstack(pdf["vec"].to_numpy()), scale)
+            safe = np.where(s > 0, s, 1.0)
+            ld = (xc @ u) / safe
+            ld[:, s <= 0] = 0.0
+            yield pd.DataFrame({
+                "id": np.repeat(pdf["id"].to_numpy(), comps),
+                "component": np.tile(np.arange(1, comps + 1, dtype=np.int32), len(pdf)),
+                "loading": ld.ravel(),
+            })
+
+    return features.select("id", "vec").mapInPandas(load, LOADING_SCHEMA)
+
+
+def orientation(loads: DataFrame) -> dict[int, float]:
+    """Sign per component that makes its largest-magnitude loading positive (ties: smaller id)."""
+    best = loads.groupBy("component").agg(
+        F.min(F.struct((-F.abs("loading")).alias("m"), F.col("id"), F.col("loading"))).alias("b")
+    ).select("component", F.col("b.loading").alias("loading")).collect()
+    return {r["component"]: (-1.0 if r["loading"] < 0 else 1.0) for r in best}
