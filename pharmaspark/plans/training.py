@@ -124,7 +124,7 @@ SELECT drug, row_ord, gene, variance, CAST(rank AS BIGINT) AS rank FROM r WHERE
 # ------------------------------------------------------------------ per-drug PCA
 
 _GRAM_SCHEMA = StructType([
-    StructField("drug", StringType()), StructField("i", IntegerType()), StructField("row", ArrayType(DoubleType())),
+    StructField("drug", StringType()), StructField("n", IntegerType()), StructField("gram", ArrayType(DoubleType())),
 ])
 _EIGEN_SCHEMA = StructType([
     StructField("drug", StringType()), StructField("component", IntegerType()),
@@ -172,24 +172,18 @@ def _gene_vectors(cells: DataFrame, lines: DataFrame, genes: DataFrame, n_blocks
 
 
 def _partial_gram(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The (compound, gene block) share of the compound's train-line Gram matrix, flattened."""
     n_train = int(pdf["n_train"].iloc[0])
     x = np.vstack(pdf["vec"].to_numpy())[:, :n_train]
     xc = x - x.mean(axis=1, keepdims=True)
-    g = xc.T @ xc
-    return pd.DataFrame({"drug": pdf["drug"].iloc[0], "i": np.arange(n_train, dtype=np.int32), "row": list(g)})
-
-
-def _sum_gram_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"drug": [pdf["drug"].iloc[0]], "i": [int(pdf["i"].iloc[0])],
-                         "row": [np.sum(np.vstack(pdf["row"].to_numpy()), axis=0)]})
+    return pd.DataFrame({"drug": [pdf["drug"].iloc[0]], "n": [n_train], "gram": [(xc.T @ xc).ravel()]})
 
 
 def _eigen_of(variance: float):
+    """Sum a compound's partial Gram matrices (one per gene block) and decompose the total."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = len(pdf)
-        k = np.zeros((n, n))
-        for i, row in zip(pdf["i"].to_numpy(), pdf["row"].to_numpy()):
-            k[int(i), :] = row
+        n = int(pdf["n"].iloc[0])
+        k = np.sum(np.vstack(pdf["gram"].to_numpy()), axis=0).reshape(n, n)
         k = (k + k.T) / 2
         vals, vecs = np.linalg.eigh(k)
         order = np.argsort(vals)[::-1]
@@ -243,18 +237,16 @@ def fit_drug_pca(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP,
                  variance: float = DEFAULT_VARIANCE) -> DrugFit:
     """Per-drug centred PCA of the train lines over the drug's kept genes, and everything derived from it."""
     cells = tpm_cells(spark, tables)
-    labels = reliable_checkpoint(training_labels(spark, tables))
-    lines = reliable_checkpoint(_lines(split_labels(labels)).where(F.col("n_train") >= 2))
-    genes = reliable_checkpoint(select_genes(drug_gene_stats(cells, lines), drop))
+    labels = training_labels(spark, tables)
+    # Per-compound line and gene lists are small and reused; cached, they recompute if lost.
+    lines = _lines(split_labels(labels)).where(F.col("n_train") >= 2).cache()
+    genes = select_genes(drug_gene_stats(cells, lines), drop).cache()
     widest = genes.groupBy("drug").count().agg(F.max("count")).first()[0] or 0
     n_blocks = max(1, math.ceil(widest / GENE_BLOCK))
     vectors = reliable_checkpoint(_gene_vectors(cells, lines, genes, n_blocks))
 
-    gram = (
-        vectors.groupBy("drug", "block").applyInPandas(_partial_gram, _GRAM_SCHEMA)
-        .groupBy("drug", "i").applyInPandas(_sum_gram_rows, _GRAM_SCHEMA)
-    )
-    eig = reliable_checkpoint(gram.groupBy("drug").applyInPandas(_eigen_of(variance), _EIGEN_SCHEMA))
+    gram = vectors.groupBy("drug", "block").applyInPandas(_partial_gram, _GRAM_SCHEMA)
+    eig = gram.groupBy("drug").applyInPandas(_eigen_of(variance), _EIGEN_SCHEMA).cache()
 
     sizes = lines.groupBy("drug").agg(F.first("n_train").cast("bigint").alias("n_train"))
     n_genes = genes.groupBy("drug").agg(F.count(F.lit(1)).alias("n_genes"))
@@ -265,10 +257,10 @@ def fit_drug_pca(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP,
 
     eig_by_block = eig.select("drug", "component", "eigenvalue", "u", F.explode(
         F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
-    pass2 = reliable_checkpoint(
+    pass2 = (
         vectors.groupBy("drug", "block").cogroup(eig_by_block.groupBy("drug", "block"))
         .applyInPandas(_project, _PASS2_SCHEMA)
-    )
+    ).cache()
     raw_load = pass2.where(F.col("kind") == "L").select(
         "drug", F.col("key").alias("row_ord"), "component", F.col("value").alias("loading"), "mean")
     signs = raw_load.groupBy("drug", "component").agg(
