@@ -43,7 +43,9 @@ def threshold_counts(screen: DataFrame, lo: float = DEFAULT_LO, hi: float = DEFA
 def screen_threshold_counts(spark: SparkSession, tables: str, lo: float = DEFAULT_LO,
                             hi: float = DEFAULT_HI) -> DataFrame:
     """Number of measurements per compound with average AUC in the sensitivity range."""
-    return threshold_counts(screen_rows(spark, tables), lo, hi)
+    # A raw range test is false for NaN and NULL alike, so it is pushed to the scan as is.
+    pushed = F.col("cpd_name").isNotNull() & F.col("avg_auc").between(lo, hi)
+    return threshold_counts(screen_rows(spark, tables, where=pushed), lo, hi)
 
 
 SCREEN_THRESHOLD_COUNTS_SQL = f"""

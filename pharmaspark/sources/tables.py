@@ -28,15 +28,17 @@ def require_columns(df: DataFrame, needed: tuple[str, ...] | list[str], what: st
         raise ValueError(f"{what}: missing required column(s) {missing}")
 
 
-def screen_rows(spark: SparkSession, tables: str) -> DataFrame:
+def screen_rows(spark: SparkSession, tables: str, where=None) -> DataFrame:
     """All screen measurements as delivered (repeats and corrections included).
 
     Columns: record_id, experiment_id, drug, cell_line, auc, avg_auc,
-    screened_at, loaded_at. NaN in auc and avg_auc is NULL.
+    screened_at, loaded_at. NaN in auc and avg_auc is NULL. `where`, a
+    condition on the raw columns, is applied before the mapping so the Parquet
+    scan can use it to skip row groups.
     """
     raw = table(spark, tables, "screen_auc")
     require_columns(raw, SCREEN_COLUMNS, "screen_auc")
-    return screen_from_raw(raw)
+    return screen_from_raw(raw if where is None else raw.where(where))
 
 
 def screen_from_raw(raw: DataFrame) -> DataFrame:
