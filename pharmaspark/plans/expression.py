@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from pharmaspark.functions.columns import cell_line_of, tissue_of
 from pharmaspark.operators.histogram import histogram
+from pharmaspark.operators.ranking import global_row_number
 from pharmaspark.plans.sqltext import no_nan
 from pharmaspark.session import table_path, write_and_read
 from pharmaspark.sources.tables import rpkm_cells, tpm_cells
@@ -282,8 +283,10 @@ def sample_means(m: DataFrame) -> DataFrame:
 def gene_mean_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Mean TPM of every gene row across cell lines, with its 0-based ascending position."""
     means = gene_means(exploration(spark, tables))
-    order = Window.orderBy(_sig(F.col("mean_tpm"), 12).asc_nulls_last(), "gene", "row_ord")
-    return means.select("row_ord", "gene", "mean_tpm", (F.row_number().over(order) - 1).cast("bigint").alias("position"))
+    # One row per gene row: numbered by range partitions, not in a single task.
+    ranked = global_row_number(means, [(_sig(F.col("mean_tpm"), 12), False), (F.col("gene"), False),
+                                       (F.col("row_ord"), False)], "_pos")
+    return ranked.select("row_ord", "gene", "mean_tpm", (F.col("_pos") - 1).alias("position"))
 
 
 GENE_MEAN_RANKING_SQL = f"""
