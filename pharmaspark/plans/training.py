@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 from pyspark.sql.window import Window
 
 from pharmaspark.operators.pca import keep_until
+from pharmaspark.operators.ranking import global_row_number
 from pharmaspark.plans.sqltext import no_nan
 from pharmaspark.session import reliable_checkpoint
 from pharmaspark.sources.tables import screen_rows, tpm_cells
@@ -105,8 +106,10 @@ def select_genes(stats: DataFrame, drop: float = DEFAULT_DROP) -> DataFrame:
 
 def drug_training_genes(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP) -> DataFrame:
     """Per compound, the non-zero gene rows kept for its model (the most variable 80% by default)."""
-    stats = drug_gene_stats(tpm_cells(spark, tables), training_labels(spark, tables))
-    return select_genes(stats, drop)
+    lines = _lines(split_labels(training_labels(spark, tables))).cache()
+    layout = column_layout(spark, lines)
+    vectors = gene_vectors(tpm_cells(spark, tables), layout)
+    return select_genes(block_gene_stats(vectors, layout), drop)
 
 
 DRUG_TRAINING_GENES_SQL = f"""
@@ -156,27 +159,150 @@ def _lines(split: DataFrame) -> DataFrame:
     ).withColumn("n_lines", F.count(F.lit(1)).over(Window.partitionBy("drug")).cast("int"))
 
 
-def _gene_vectors(cells: DataFrame, lines: DataFrame, genes: DataFrame, n_blocks: int) -> DataFrame:
-    """Per drug and kept gene row: values over the drug's labelled lines (NULL as 0), in idx order."""
-    joined = (
-        cells.select("row_ord", "col_ord", "value")
-        .join(lines.select("drug", "col_ord", "idx"), "col_ord")
-        .join(genes.select("drug", "row_ord"), ["drug", "row_ord"], "left_semi")
-    )
-    packed = joined.groupBy("drug", "row_ord").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("idx", F.coalesce("value", F.lit(0.0)).alias("v")))),
-                    lambda e: e["v"]).alias("vec")
-    )
-    sizes = lines.groupBy("drug").agg(F.first("n_train").alias("n_train"), F.first("n_lines").alias("n_lines"))
-    return packed.join(sizes, "drug").withColumn("block", F.pmod(F.xxhash64("row_ord"), F.lit(n_blocks)).cast("int"))
+@dataclass
+class ColumnLayout:
+    """Dense positions of the labelled training columns, and each drug's columns in idx order."""
+
+    index: DataFrame      # col_ord, j
+    width: int            # number of labelled columns
+    drugs: object         # broadcast {drug: (j array in idx order, n_train)}
+    n_blocks: int = 1
+
+
+# Largest number of (drug, column) entries shipped to every task as the column layout.
+MAX_LAYOUT_ENTRIES = 50_000_000
+# Largest number of eigenvector doubles shipped to every task in one projection pass.
+MAX_EIGEN_DOUBLES = 16_000_000
+
+
+def column_layout(spark: SparkSession, lines: DataFrame) -> ColumnLayout:
+    """Number the labelled columns and collect each drug's column list (bounded by drugs x columns)."""
+    cols = lines.select("col_ord").distinct()
+    index = global_row_number(cols, [(F.col("col_ord"), False)], "_j").select(
+        "col_ord", (F.col("_j") - 1).cast("int").alias("j")).cache()
+    per_drug = lines.join(index, "col_ord").groupBy("drug").agg(
+        F.array_sort(F.collect_list(F.struct("idx", "j"))).alias("_c"), F.first("n_train").alias("n_train"))
+    total = lines.count()
+    if total > MAX_LAYOUT_ENTRIES:
+        raise ValueError(f"{total} labelled (drug, cell line) pairs exceed the layout bound {MAX_LAYOUT_ENTRIES}")
+    layout = {r["drug"]: (np.array([e["j"] for e in r["_c"]], dtype=np.int64), int(r["n_train"]))
+              for r in per_drug.collect()}
+    width = index.count()
+    return ColumnLayout(index=index, width=width, drugs=spark.sparkContext.broadcast(layout))
+
+
+def gene_vectors(cells: DataFrame, layout: ColumnLayout) -> DataFrame:
+    """One row per gene row: its values over all labelled columns (NULL where missing), and its block.
+
+    Each gene row is shuffled once, whatever the number of drugs; every
+    per-drug step then works inside these vectors.
+    """
+    n_genes = cells.agg(F.count_distinct("row_ord")).first()[0] or 0
+    layout.n_blocks = max(1, math.ceil(n_genes / GENE_BLOCK))
+    joined = cells.select("row_ord", "col_ord", "gene", "value").join(layout.index, "col_ord")
+    packed = joined.groupBy("row_ord").agg(
+        F.first("gene").alias("gene"), F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_m"))
+    vec = F.transform(F.sequence(F.lit(0), F.lit(layout.width - 1)), lambda i: F.try_element_at("_m", i))
+    return reliable_checkpoint(packed.select(
+        "row_ord", "gene", vec.alias("vec"),
+        F.pmod(F.xxhash64("row_ord"), F.lit(layout.n_blocks)).cast("int").alias("block")))
+
+
+_STATS_SCHEMA = StructType([
+    StructField("drug", StringType()), StructField("row_ord", LongType()), StructField("gene", StringType()),
+    StructField("_sum", DoubleType()), StructField("_n", LongType()), StructField("variance", DoubleType()),
+])
+
+
+def _matrix(pdf: pd.DataFrame) -> np.ndarray:
+    return np.array(np.vstack(pdf["vec"].to_numpy()), dtype=float)
+
+
+def block_gene_stats(vectors: DataFrame, layout: ColumnLayout) -> DataFrame:
+    """Per drug and gene row over the drug's labelled columns: sum, non-NULL count, population variance."""
+    drugs = layout.drugs
+
+    def stats(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = _matrix(pdf)
+            rows, names = pdf["row_ord"].to_numpy(), pdf["gene"].to_numpy()
+            for drug, (cols, _) in drugs.value.items():
+                sub = x[:, cols]
+                ok = ~np.isnan(sub)
+                n = ok.sum(axis=1)
+                total = np.where(ok, sub, 0.0).sum(axis=1)
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    mean = total / n
+                    var = np.where(ok, (sub - mean[:, None]) ** 2, 0.0).sum(axis=1) / n
+                has = n > 0
+                yield pd.DataFrame({"drug": drug, "row_ord": rows, "gene": names,
+                                    "_sum": np.where(has, total, np.nan), "_n": n.astype(np.int64),
+                                    "variance": np.where(has, var, np.nan)})
+
+    out = vectors.select("row_ord", "gene", "vec").mapInPandas(stats, _STATS_SCHEMA)
+    return out.withColumn("_sum", F.nanvl("_sum", F.lit(None).cast("double"))) \
+        .withColumn("variance", F.nanvl("variance", F.lit(None).cast("double")))
+
+
+def _rows_of(vec_pdf: pd.DataFrame) -> dict:
+    return {r: i for i, r in enumerate(vec_pdf["row_ord"].to_numpy())}
+
+
+def _gram_pass(drugs):
+    """Per gene block: each drug's share of its train-line Gram matrix over its kept genes there."""
+    def fn(vec_pdf: pd.DataFrame, kept_pdf: pd.DataFrame) -> pd.DataFrame:
+        if vec_pdf.empty or kept_pdf.empty:
+            return pd.DataFrame({"drug": pd.Series([], dtype="object"), "n": pd.Series([], dtype="int32"),
+                                 "gram": pd.Series([], dtype="object")})
+        x = np.nan_to_num(_matrix(vec_pdf))
+        pos = _rows_of(vec_pdf)
+        out = []
+        for drug, grp in kept_pdf.groupby("drug"):
+            cols, n_train = drugs.value[drug]
+            xd = x[np.ix_([pos[r] for r in grp["row_ord"].to_numpy()], cols[:n_train])]
+            xc = xd - xd.mean(axis=1, keepdims=True)
+            out.append((drug, n_train, (xc.T @ xc).ravel()))
+        return pd.DataFrame({"drug": [o[0] for o in out], "n": np.array([o[1] for o in out], dtype=np.int32),
+                             "gram": [o[2] for o in out]})
+    return fn
 
 
-def _partial_gram(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The (compound, gene block) share of the compound's train-line Gram matrix, flattened."""
-    n_train = int(pdf["n_train"].iloc[0])
-    x = np.vstack(pdf["vec"].to_numpy())[:, :n_train]
-    xc = x - x.mean(axis=1, keepdims=True)
-    return pd.DataFrame({"drug": [pdf["drug"].iloc[0]], "n": [n_train], "gram": [(xc.T @ xc).ravel()]})
+def _projection_pass(drugs, eig):
+    """Per gene block: loadings of each drug's kept genes and their part of the drug's raw scores."""
+    def fn(vec_pdf: pd.DataFrame, kept_pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        if not vec_pdf.empty and not kept_pdf.empty:
+            x = np.nan_to_num(_matrix(vec_pdf))
+            pos = _rows_of(vec_pdf)
+            for drug, grp in kept_pdf.groupby("drug"):
+                if drug not in eig.value:
+                    continue
+                cols, n_train = drugs.value[drug]
+                u, s, comps = eig.value[drug]
+                rows = grp["row_ord"].to_numpy()
+                xd = x[np.ix_([pos[r] for r in rows], cols)]
+                m = xd[:, :n_train].mean(axis=1, keepdims=True)
+                xc = xd - m
+                safe = np.where(s > 0, s, 1.0)
+                load = (xc[:, :n_train] @ u) / safe
+                load[:, s <= 0] = 0.0
+                raw = xc.T @ load
+                b, kk = load.shape
+                nl = raw.shape[0]
+                parts.append(pd.DataFrame({"kind": "L", "drug": drug, "key": np.repeat(rows, kk),
+                                           "component": np.tile(comps, b), "value": load.ravel(),
+                                           "mean": np.repeat(m.ravel(), kk)}))
+                parts.append(pd.DataFrame({"kind": "S", "drug": drug, "key": np.repeat(np.arange(nl), kk),
+                                           "component": np.tile(comps, nl), "value": raw.ravel(), "mean": np.nan}))
+        if not parts:
+            return pd.DataFrame({"kind": pd.Series([], dtype="object"), "drug": pd.Series([], dtype="object"),
+                                 "key": pd.Series([], dtype="int64"), "component": pd.Series([], dtype="int32"),
+                                 "value": pd.Series([], dtype="float64"), "mean": pd.Series([], dtype="float64")})
+        out = pd.concat(parts, ignore_index=True)
+        return out.astype({"key": "int64", "component": "int32"})
+    return fn
 
 
 def _eigen_of(variance: float):
@@ -205,47 +331,27 @@ def _eigen_of(variance: float):
     return fn
 
 
-def _project(genes_pdf: pd.DataFrame, eig_pdf: pd.DataFrame) -> pd.DataFrame:
-    """Loadings of a block of genes and the block's part of every line's raw scores."""
-    if genes_pdf.empty or eig_pdf.empty:
-        return pd.DataFrame({c.name: pd.Series([], dtype=t) for c, t in
-                             zip(_PASS2_SCHEMA.fields, ["object", "object", "int64", "int32", "float64", "float64"])})
-    drug = genes_pdf["drug"].iloc[0]
-    n_train = int(genes_pdf["n_train"].iloc[0])
-    eig = eig_pdf.sort_values("component")
-    u = np.vstack(eig["u"].to_numpy()).T              # n_train x K
-    s = np.sqrt(eig["eigenvalue"].to_numpy())          # K
-    x = np.vstack(genes_pdf["vec"].to_numpy())          # B x n_lines
-    m = x[:, :n_train].mean(axis=1, keepdims=True)
-    xc = x - m
-    safe = np.where(s > 0, s, 1.0)
-    load = (xc[:, :n_train] @ u) / safe                 # B x K
-    load[:, s <= 0] = 0.0
-    raw = xc.T @ load                                   # n_lines x K
-    comps = eig["component"].to_numpy().astype(np.int32)
-    b, kk = load.shape
-    nl = raw.shape[0]
-    return pd.concat([
-        pd.DataFrame({"kind": "L", "drug": drug, "key": np.repeat(genes_pdf["row_ord"].to_numpy(), kk),
-                      "component": np.tile(comps, b), "value": load.ravel(), "mean": np.repeat(m.ravel(), kk)}),
-        pd.DataFrame({"kind": "S", "drug": drug, "key": np.repeat(np.arange(nl, dtype=np.int64), kk),
-                      "component": np.tile(comps, nl), "value": raw.ravel(), "mean": np.nan}),
-    ], ignore_index=True)
-
-
 def fit_drug_pca(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP,
                  variance: float = DEFAULT_VARIANCE) -> DrugFit:
-    """Per-drug centred PCA of the train lines over the drug's kept genes, and everything derived from it."""
+    """Per-drug centred PCA of the train lines over the drug's kept genes, and everything derived from it.
+
+    The training matrix is packed once into gene vectors over the labelled
+    columns; gene statistics, partial Gram matrices and the projection each
+    run inside gene blocks, looping over the drugs that keep genes there, so
+    the drugs x genes x lines fan-out never becomes rows.
+    """
     cells = tpm_cells(spark, tables)
     labels = training_labels(spark, tables)
     # Per-compound line and gene lists are small and reused; cached, they recompute if lost.
     lines = _lines(split_labels(labels)).where(F.col("n_train") >= 2).cache()
-    genes = select_genes(drug_gene_stats(cells, lines), drop).cache()
-    widest = genes.groupBy("drug").count().agg(F.max("count")).first()[0] or 0
-    n_blocks = max(1, math.ceil(widest / GENE_BLOCK))
-    vectors = reliable_checkpoint(_gene_vectors(cells, lines, genes, n_blocks))
-
-    gram = vectors.groupBy("drug", "block").applyInPandas(_partial_gram, _GRAM_SCHEMA)
+    layout = column_layout(spark, lines)
+    vectors = gene_vectors(cells, layout)
+    genes = select_genes(block_gene_stats(vectors, layout), drop).cache()
+    kept = genes.select("drug", "row_ord").join(vectors.select("row_ord", "block"), "row_ord")
+    blocks = vectors.select("block", "row_ord", "vec")
+
+    gram = blocks.groupBy("block").cogroup(kept.groupBy("block")).applyInPandas(
+        _gram_pass(layout.drugs), _GRAM_SCHEMA)
     eig = gram.groupBy("drug").applyInPandas(_eigen_of(variance), _EIGEN_SCHEMA).cache()
 
     sizes = lines.groupBy("drug").agg(F.first("n_train").cast("bigint").alias("n_train"))
@@ -255,12 +361,32 @@ def fit_drug_pca(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP,
         "ratio", "cumulative", "n_train", "n_genes",
     )
 
-    eig_by_block = eig.select("drug", "component", "eigenvalue", "u", F.explode(
-        F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
-    pass2 = (
-        vectors.groupBy("drug", "block").cogroup(eig_by_block.groupBy("drug", "block"))
-        .applyInPandas(_project, _PASS2_SCHEMA)
-    ).cache()
+    # Eigenvectors are bounded by drugs x train lines x components; they travel to the tasks in
+    # broadcast chunks of at most MAX_EIGEN_DOUBLES, one projection pass per chunk.
+    chunks, current, size = [], {}, 0
+    for r in eig.select("drug", "component", "eigenvalue", "u").collect():
+        current.setdefault(r["drug"], []).append(r)
+        size += len(r["u"])
+        if size >= MAX_EIGEN_DOUBLES:
+            chunks.append(current)
+            current, size = {}, 0
+    if current:
+        chunks.append(current)
+    pass2 = None
+    for chunk in chunks:
+        packed = {}
+        for drug, rows in chunk.items():
+            rows = sorted(rows, key=lambda r: r["component"])
+            packed[drug] = (np.column_stack([np.asarray(r["u"]) for r in rows]),
+                            np.sqrt(np.array([r["eigenvalue"] for r in rows])),
+                            np.array([r["component"] for r in rows], dtype=np.int32))
+        part = blocks.groupBy("block").cogroup(kept.groupBy("block")).applyInPandas(
+            _projection_pass(layout.drugs, spark.sparkContext.broadcast(packed)), _PASS2_SCHEMA)
+        pass2 = part if pass2 is None else pass2.unionByName(part)
+    if pass2 is None:
+        pass2 = spark.createDataFrame([], _PASS2_SCHEMA)
+    pass2 = pass2.cache()
+
     raw_load = pass2.where(F.col("kind") == "L").select(
         "drug", F.col("key").alias("row_ord"), "component", F.col("value").alias("loading"), "mean")
     signs = raw_load.groupBy("drug", "component").agg(
