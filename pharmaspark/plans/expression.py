@@ -63,12 +63,11 @@ def compact_training_matrix(spark: SparkSession, tables: str, output: str | None
 
 def gene_variance(spark: SparkSession, tables: str) -> DataFrame:
     """Per training gene row: non-NULL count, mean and population variance across cell lines."""
-    return tpm_cells(spark, tables).groupBy("row_ord").agg(
-        F.first("gene").alias("gene"),
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-    )
+    cells = tpm_cells(spark, tables)
+    stats = cells.groupBy("row_ord").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+    names = cells.select("row_ord", "gene").distinct().groupBy("row_ord").agg(F.min("gene").alias("gene"))
+    return stats.join(names, "row_ord").select("row_ord", "gene", "n", "mean", "variance")
 
 
 GENE_VARIANCE_SQL = f"""
@@ -86,7 +85,8 @@ def sample_table(cells: DataFrame) -> DataFrame:
     The first column (by col_ord) of a cell line keeps its name; the k-th later
     one becomes `<cell_line>_<k>`.
     """
-    cols = cells.groupBy("col_ord").agg(F.first("sample").alias("header"))
+    # Distinct (col_ord, header) pairs first: a hash aggregate over the cells, then a tiny one.
+    cols = cells.select("col_ord", "sample").distinct().groupBy("col_ord").agg(F.min("sample").alias("header"))
     parsed = cols.select("col_ord", "header", cell_line_of("header").alias("cell_line"),
                          tissue_of("header").alias("tissue"))
     k = F.row_number().over(Window.partitionBy("cell_line").orderBy("col_ord")) - 1
@@ -125,11 +125,13 @@ def gene_row_table(cells: DataFrame) -> DataFrame:
     repeated on a large share of rows is combined map-side instead of landing
     in one task.
     """
-    rows = cells.groupBy("row_ord").agg(
-        F.min("gene").alias("gene"),
-        F.min("gene_id").alias("gene_id"),
-        F.count_if(F.col("value").isNull() | F.col("gene").isNull() | F.col("gene_id").isNull()).alias("_nulls"),
-    )
+    # Only numeric work runs over every cell; the names come from distinct (row, name) pairs,
+    # about one per gene row, so no sort-based string aggregation touches the cells.
+    flags = cells.groupBy("row_ord").agg(
+        F.count_if(F.col("value").isNull() | F.col("gene").isNull() | F.col("gene_id").isNull()).alias("_nulls"))
+    names = cells.select("row_ord", "gene", "gene_id").distinct().groupBy("row_ord").agg(
+        F.min("gene").alias("gene"), F.min("gene_id").alias("gene_id"))
+    rows = flags.join(names, "row_ord")
     firsts = rows.where(F.col("gene").isNotNull()).groupBy("gene").agg(F.min("row_ord").alias("_first"))
     return rows.join(firsts, "gene", "left").select(
         "row_ord", "gene", "gene_id",
@@ -144,10 +146,11 @@ def clean_matrix(cells: DataFrame) -> DataFrame:
     Columns: gene, row_ord, col_ord, sample, cell_line, tissue, tpm. A column
     whose remaining values sum to 0 has NULL tpm.
     """
-    keep = gene_row_table(cells).where(F.col("first") & F.col("complete")).select("row_ord", "gene")
+    # Both dimension tables are small (one row per gene row, per sample) and used twice.
+    keep = gene_row_table(cells).where(F.col("first") & F.col("complete")).select("row_ord", "gene").cache()
     kept = cells.select("row_ord", "col_ord", "value").join(keep, "row_ord")
     sums = kept.groupBy("col_ord").agg(F.sum("value").alias("_total"))
-    samples = sample_table(cells).join(sums, "col_ord", "left")
+    samples = sample_table(cells).join(sums, "col_ord", "left").cache()
     return kept.join(samples.drop("header"), "col_ord").select(
         "gene", "row_ord", "col_ord", "sample", "cell_line", "tissue",
         F.try_divide(F.col("value") * F.lit(TPM_SCALE), F.col("_total")).alias("tpm"),
@@ -273,11 +276,12 @@ def _sig(c: Column, digits: int) -> Column:
 
 
 def gene_means(m: DataFrame) -> DataFrame:
-    return m.groupBy("row_ord").agg(F.first("gene").alias("gene"), F.avg("tpm").alias("mean_tpm"))
+    # A cleaned row has one symbol, so grouping by it too keeps the aggregate hash-based.
+    return m.groupBy("row_ord", "gene").agg(F.avg("tpm").alias("mean_tpm"))
 
 
 def sample_means(m: DataFrame) -> DataFrame:
-    return m.groupBy("col_ord").agg(F.first("sample").alias("sample"), F.avg("tpm").alias("mean_tpm"))
+    return m.groupBy("col_ord", "sample").agg(F.avg("tpm").alias("mean_tpm"))
 
 
 def gene_mean_ranking(spark: SparkSession, tables: str) -> DataFrame:
@@ -352,10 +356,9 @@ def to_wide(m: DataFrame, orientation: str = "genes") -> DataFrame:
         key, ident, name, inner = "col_ord", "col_ord", "sample", "gene"
     else:
         raise ValueError("orientation must be 'genes' or 'samples'")
-    return m.groupBy(key).agg(
-        F.first(name).alias("name"),
+    return m.groupBy(key, name).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(inner), F.col("tpm")))).alias("values"),
-    ).select(F.lit(orientation).alias("orientation"), F.col(ident).alias("id"), "name", "values")
+    ).select(F.lit(orientation).alias("orientation"), F.col(ident).alias("id"), F.col(name).alias("name"), "values")
 
 
 def expression_to_wide(spark: SparkSession, tables: str, orientation: str = "genes") -> DataFrame:

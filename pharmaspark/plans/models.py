@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from pharmaspark.operators import estimators as est
 from pharmaspark.plans.training import fit_drug_pca
+from pharmaspark.session import spread
 
 PREDICTION_SCHEMA = StructType([
     StructField("drug", StringType()), StructField("cell_line", StringType()),
@@ -154,7 +155,7 @@ def fit_predict_by_drug(scores: DataFrame, make: Callable[[], object]) -> DataFr
         pred = model.predict(test.fillna(0.0).to_numpy())
         return pd.DataFrame({"drug": pdf["drug"].iloc[0], "cell_line": test.index.to_numpy(),
                              "actual": yte, "predicted": np.asarray(pred, float)})
-    return scores.groupBy("drug").applyInPandas(fn, PREDICTION_SCHEMA)
+    return spread(scores, "drug").groupBy("drug").applyInPandas(fn, PREDICTION_SCHEMA)
 
 
 def fit_knn_by_drug(spark: SparkSession, tables: str, k: int = 5, weights: str = "uniform") -> DataFrame:

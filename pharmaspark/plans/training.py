@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from pharmaspark.operators.pca import keep_until
 from pharmaspark.operators.ranking import global_row_number
 from pharmaspark.plans.sqltext import no_nan
-from pharmaspark.session import reliable_checkpoint
+from pharmaspark.session import parallelism, reliable_checkpoint, spread
 from pharmaspark.sources.tables import screen_rows, tpm_cells
 
 DEFAULT_DROP = 0.2
@@ -81,17 +81,6 @@ FROM l
 """
 
 
-def drug_gene_stats(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per drug and gene row over the drug's labelled columns: sum, non-NULL count, population variance."""
-    joined = cells.select("row_ord", "col_ord", "gene", "value").join(labels.select("drug", "col_ord"), "col_ord")
-    return joined.groupBy("drug", "row_ord").agg(
-        F.first("gene").alias("gene"),
-        F.sum("value").alias("_sum"),
-        F.count("value").alias("_n"),
-        F.var_pop("value").alias("variance"),
-    )
-
-
 def select_genes(stats: DataFrame, drop: float = DEFAULT_DROP) -> DataFrame:
     """Non-zero gene rows, then the floor(n (1 - drop)) most variable per drug (all unless 0 < drop < 1)."""
     nonzero = stats.where((F.col("_n") > 0) & (F.col("_sum") != 0))
@@ -198,14 +187,16 @@ def gene_vectors(cells: DataFrame, layout: ColumnLayout) -> DataFrame:
     per-drug step then works inside these vectors.
     """
     n_genes = cells.agg(F.count_distinct("row_ord")).first()[0] or 0
-    layout.n_blocks = max(1, math.ceil(n_genes / GENE_BLOCK))
-    joined = cells.select("row_ord", "col_ord", "gene", "value").join(layout.index, "col_ord")
+    # Enough blocks to occupy every core, none larger than GENE_BLOCK gene rows.
+    layout.n_blocks = max(1, math.ceil(n_genes / GENE_BLOCK), min(2 * parallelism(cells.sparkSession), n_genes))
+    joined = cells.select("row_ord", "col_ord", "value").join(layout.index, "col_ord")
+    names = cells.select("row_ord", "gene").distinct().groupBy("row_ord").agg(F.min("gene").alias("gene"))
     packed = joined.groupBy("row_ord").agg(
-        F.first("gene").alias("gene"), F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_m"))
+        F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_m")).join(names, "row_ord")
     vec = F.transform(F.sequence(F.lit(0), F.lit(layout.width - 1)), lambda i: F.try_element_at("_m", i))
-    return reliable_checkpoint(packed.select(
-        "row_ord", "gene", vec.alias("vec"),
-        F.pmod(F.xxhash64("row_ord"), F.lit(layout.n_blocks)).cast("int").alias("block")))
+    blocked = packed.select("row_ord", "gene", vec.alias("vec"),
+                            F.pmod(F.xxhash64("row_ord"), F.lit(layout.n_blocks)).cast("int").alias("block"))
+    return reliable_checkpoint(spread(blocked, "block", partitions=layout.n_blocks))
 
 
 _STATS_SCHEMA = StructType([
@@ -347,12 +338,13 @@ def fit_drug_pca(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP,
     layout = column_layout(spark, lines)
     vectors = gene_vectors(cells, layout)
     genes = select_genes(block_gene_stats(vectors, layout), drop).cache()
-    kept = genes.select("drug", "row_ord").join(vectors.select("row_ord", "block"), "row_ord")
-    blocks = vectors.select("block", "row_ord", "vec")
+    kept = spread(genes.select("drug", "row_ord").join(vectors.select("row_ord", "block"), "row_ord"),
+                  "block", partitions=layout.n_blocks)
+    blocks = spread(vectors.select("block", "row_ord", "vec"), "block", partitions=layout.n_blocks)
 
     gram = blocks.groupBy("block").cogroup(kept.groupBy("block")).applyInPandas(
         _gram_pass(layout.drugs), _GRAM_SCHEMA)
-    eig = gram.groupBy("drug").applyInPandas(_eigen_of(variance), _EIGEN_SCHEMA).cache()
+    eig = spread(gram, "drug").groupBy("drug").applyInPandas(_eigen_of(variance), _EIGEN_SCHEMA).cache()
 
     sizes = lines.groupBy("drug").agg(F.first("n_train").cast("bigint").alias("n_train"))
     n_genes = genes.groupBy("drug").agg(F.count(F.lit(1)).alias("n_genes"))

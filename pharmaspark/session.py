@@ -71,3 +71,18 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition `df` on `keys` into a fixed number of partitions (default: twice the parallelism).
+
+    Used before compute-heavy grouped pandas steps whose input is small: left
+    to adaptive execution, such a shuffle is coalesced into a few partitions and
+    all groups' fits would run in a handful of tasks.
+    """
+    n = partitions or 2 * max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
+def parallelism(spark: SparkSession) -> int:
+    return max(1, spark.sparkContext.defaultParallelism)

@@ -76,12 +76,15 @@ def upsert_screen_auc(spark: SparkSession, tables: str, splits: list[str] | None
 
     `splits` are loaded_at boundaries (timestamps as text); the first batch
     creates the snapshot and each later batch is merged into it. Without
-    splits the month boundaries of the year's arrivals are used.
+    splits the arrival quartiles (from a quantile sketch) cut four batches.
     """
     raw = table(spark, tables, "screen_auc")
     path = output or table_path(spark, "screen_snapshot_upserts")
     if splits is None:
-        splits = [f"2026-{m:02d}-01 00:00:00" for m in range(2, 13)]
+        micros = raw.select(F.unix_micros("loaded_at").cast("double").alias("t"))
+        cuts = sorted(set(micros.approxQuantile("t", [0.25, 0.5, 0.75], 0.001)))
+        splits = [r[0] for r in spark.createDataFrame([(int(c),) for c in cuts], "t bigint").select(
+            F.date_format(F.timestamp_micros("t"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).collect()]
     bounds = [None, *splits, None]
     first = True
     for lo, hi in zip(bounds[:-1], bounds[1:]):
