@@ -303,8 +303,8 @@ FROM (SELECT row_ord, any_value(gene) AS gene, avg(tpm) AS mean_tpm FROM m GROUP
 def sample_mean_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Mean TPM of every sample column across genes, ranked ascending (ties by col_ord, NULL last)."""
     means = sample_means(exploration(spark, tables))
-    order = Window.orderBy(_sig(F.col("mean_tpm"), 9).asc_nulls_last(), "col_ord")
-    return means.select("col_ord", "sample", "mean_tpm", (F.row_number().over(order) - 1).cast("bigint").alias("position"))
+    ranked = global_row_number(means, [(_sig(F.col("mean_tpm"), 9), False), (F.col("col_ord"), False)], "_pos")
+    return ranked.select("col_ord", "sample", "mean_tpm", (F.col("_pos") - 1).alias("position"))
 
 
 def sample_mean_summary(spark: SparkSession, tables: str) -> DataFrame:
