@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pharmaspark.operators.histogram import histogram
+from pharmaspark.operators.snapshot import latest_per_key
 from pharmaspark.plans.sqltext import no_nan
 from pharmaspark.sources.tables import screen_rows
 
@@ -290,3 +291,39 @@ def approx_drug_auc_quartiles(spark: SparkSession, tables: str, accuracy: int =
         .select("drug", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                 F.col("_q")[2].alias("q3"))
     )
+
+
+def screen_replicate_spread(spark: SparkSession, tables: str) -> DataFrame:
+    """Replicate agreement per compound and cell line over the current snapshot (latest row per record).
+
+    n_replicates counts records with an AUC; sd_auc is the sample standard
+    deviation (NULL for a single replicate); range_auc = max - min. Pairs
+    whose replicates disagree widely point at plates to re-check.
+    """
+    snap = latest_per_key(screen_rows(spark, tables), "record_id", "loaded_at").where(
+        F.col("drug").isNotNull() & F.col("cell_line").isNotNull() & F.col("auc").isNotNull())
+    return snap.groupBy("drug", "cell_line").agg(
+        F.count(F.lit(1)).alias("n_replicates"), F.avg("auc").alias("mean_auc"),
+        F.stddev_samp("auc").alias("sd_auc"), (F.max("auc") - F.min("auc")).alias("range_auc"),
+    )
+
+
+SCREEN_REPLICATE_SPREAD_SQL = f"""
+WITH s AS (SELECT cpd_name AS drug, ccl_name AS cell_line, {no_nan('area_under_curve')} AS auc,
+                  row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS k FROM screen_auc)
+SELECT drug, cell_line, count(*) AS n_replicates, avg(auc) AS mean_auc, stddev_samp(auc) AS sd_auc,
+       max(auc) - min(auc) AS range_auc
+FROM s WHERE k = 1 AND drug IS NOT NULL AND cell_line IS NOT NULL AND auc IS NOT NULL
+GROUP BY drug, cell_line
+"""
+
+
+def screen_response_wide(spark: SparkSession, tables: str, metric: str = "auc") -> DataFrame:
+    """The heatmap as one row per compound: a map from cell line to the mean metric.
+
+    Built from the long pivot, so each row holds at most one entry per cell
+    line tested with that compound and no column list has to be known.
+    """
+    long = screen_response_pivot(spark, tables, metric)
+    return long.groupBy("metric", "drug").agg(
+        F.map_from_entries(F.collect_list(F.struct("cell_line", "value"))).alias("values"))

@@ -90,3 +90,16 @@ def test_approx_quartiles_ranks(spark, sf_dir):
             assert ranks, (r.drug, q)
             tol = max(1, 0.01 * n)
             assert min(abs(i - p * n) for i in ranks + [ranks[-1] + 1]) <= tol + 1
+
+
+def test_replicate_spread(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        assert_same(S.screen_replicate_spread(spark, d), S.SCREEN_REPLICATE_SPREAD_SQL, d, ["drug", "cell_line"],
+                    rel=1e-7)
+
+
+def test_response_wide_round_trip(spark, sf_dir):
+    wide = S.screen_response_wide(spark, sf_dir)
+    back = wide.select("metric", "drug", F.explode("values").alias("cell_line", "value"))
+    long = S.screen_response_pivot(spark, sf_dir)
+    assert back.exceptAll(long).count() == 0 and long.exceptAll(back).count() == 0
