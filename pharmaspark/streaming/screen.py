@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 from pharmaspark.operators.snapshot import BUCKET, latest_per_key, merge_into, read_snapshot
 from pharmaspark.plans.screen import DEFAULT_HI, DEFAULT_LO
 from pharmaspark.session import table_path, write_and_read
-from pharmaspark.sources.tables import screen_from_raw, screen_rows, table
+from pharmaspark.sources.tables import screen_from_raw, table
 
 # Declared schema of delivered screen rows.
 SCREEN_SCHEMA = StructType([
