@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pharmaspark.sources.tables import screen_rows
 from pharmaspark.streaming import screen as S
 
 
@@ -48,7 +49,7 @@ def test_stream_restart(spark, sf_dir, scratch_dir):
     q.processAllAvailable()
     q.stop()
     snap = S.read_screen_snapshot(spark, args[1])
-    whole = S.snapshot_of(S.screen_rows(spark, sf_dir))
+    whole = S.snapshot_of(screen_rows(spark, sf_dir))
     assert snap.exceptAll(whole).count() == 0 and whole.exceptAll(snap).count() == 0
     from pharmaspark.plans.screen import threshold_counts
     want = {r.drug: r.n_measurements for r in threshold_counts(whole).collect()}
