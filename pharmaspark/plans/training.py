@@ -365,6 +365,7 @@ def fit_drug_pca(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP,
     if current:
         chunks.append(current)
     pass2 = None
+    shipped = []
     for chunk in chunks:
         packed = {}
         for drug, rows in chunk.items():
@@ -372,8 +373,9 @@ def fit_drug_pca(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP,
             packed[drug] = (np.column_stack([np.asarray(r["u"]) for r in rows]),
                             np.sqrt(np.array([r["eigenvalue"] for r in rows])),
                             np.array([r["component"] for r in rows], dtype=np.int32))
+        shipped.append(spark.sparkContext.broadcast(packed))
         part = blocks.groupBy("block").cogroup(kept.groupBy("block")).applyInPandas(
-            _projection_pass(layout.drugs, spark.sparkContext.broadcast(packed)), _PASS2_SCHEMA)
+            _projection_pass(layout.drugs, shipped[-1]), _PASS2_SCHEMA)
         pass2 = part if pass2 is None else pass2.unionByName(part)
     if pass2 is None:
         pass2 = spark.createDataFrame([], _PASS2_SCHEMA)
@@ -398,7 +400,15 @@ def fit_drug_pca(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP,
     scores = scored.join(stats, ["drug", "component"]).select(
         "drug", "cell_line", "side", "label", "component", "raw",
         ((F.col("raw") - F.col("raw_mean")) / sd).alias("z"))
-    return DrugFit(lines=lines, fit=fit, loadings=loadings, scores=reliable_checkpoint(scores), score_stats=stats)
+    # The outputs are written to the checkpoint folder; the caches and broadcasts they were
+    # built from are then released, so a long session does not accumulate them.
+    out = DrugFit(lines=lines, fit=reliable_checkpoint(fit), loadings=reliable_checkpoint(loadings),
+                  scores=reliable_checkpoint(scores), score_stats=reliable_checkpoint(stats))
+    for cached in (genes, eig, pass2):
+        cached.unpersist()
+    for b in shipped:
+        b.unpersist()
+    return out
 
 
 def drug_pca_fit(spark: SparkSession, tables: str) -> DataFrame:
