@@ -117,10 +117,14 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "piece_ids", text
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField(text, StringType())]))
 
 
+def encode_and_verify(docs: DataFrame, model: bytes, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The id, piece_ids, n_tokens and round_trip (whether decoding gives the text back) of every text."""
+    rows = docs.select(id, F.col(text).cast("string").alias("text"))
+    return decode_pieces(encode_texts(rows, model), model).select(
+        id, "piece_ids", F.size("piece_ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
 def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's piece identifiers, and whether decoding them gives its text back."""
-    model = model_bytes()
-    docs = table(spark, tables, "documents").select("doc_id", "text")
-    return decode_pieces(encode_texts(docs, model), model).select(
-        "doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    return encode_and_verify(table(spark, tables, "documents"), model_bytes())
