@@ -53,13 +53,16 @@ class ItemIndex:
         self.prints = prints.view(np.uint64)[:, 0]
         self.near = np.stack([_BYTE_DISTANCE[:, prints[:, b]] <= RADIUS // (64 // BLOCK_BITS) for b in range(8)])
 
-    def matches(self, shingles: np.ndarray, votes: np.ndarray, starts: np.ndarray, size: int) -> Iterator[tuple[int, int, float]]:
-        """(start, item, similarity) of windows of `size` shingles that are similar enough; votes are running sums."""
+    def matches(
+        self, shingles: np.ndarray, votes: np.ndarray, starts: np.ndarray, size: int, wanted: np.ndarray,
+    ) -> Iterator[tuple[int, int, float]]:
+        """(start, item, similarity) of windows of `size` shingles similar to a wanted item; votes are running sums."""
         prints = np.packbits(votes[starts + size] - votes[starts] > 0, axis=1)
-        candidates = np.zeros((len(starts), len(self.numbers)), bool)
+        candidates = np.zeros((len(starts), len(wanted)), bool)
         for block in range(8):
-            candidates |= self.near[block][prints[:, block]]
+            candidates |= self.near[block][prints[:, block, None], wanted]
         for w, i in zip(*np.nonzero(candidates)):
+            i = wanted[i]
             if np.bitwise_count(prints[w].view(np.uint64)[0] ^ self.prints[i]) <= RADIUS:
                 similarity = _weighted_similarity(shingles[starts[w] : starts[w] + size], self.shingles[i])
                 if similarity >= SIMILARITY:
@@ -80,7 +83,17 @@ def _find(items: list[tuple[int, str]]):
     by_width: dict[int, list[ItemIndex]] = {}
     for (width, size), (shingles, numbers) in groups.items():
         by_width.setdefault(width, []).append(ItemIndex(size, shingles, numbers))
-    known = {width: np.unique(np.concatenate([s for index in own for s in index.shingles])) for width, own in by_width.items()}
+    known, owners = {}, {}
+    for width, own in by_width.items():
+        shingles = np.concatenate([s for index in own for s in index.shingles])
+        owner = np.concatenate([np.full(len(s), n) for index in own for s, n in zip(index.shingles, index.numbers)])
+        order = np.argsort(shingles, kind="stable")
+        known[width], owners[width] = shingles[order], owner[order]
+
+    def sharing(shingles: np.ndarray, width: int) -> np.ndarray:
+        """Items that have any of the shingles; all others have similarity zero."""
+        low, high = (np.searchsorted(known[width], shingles, side) for side in ("left", "right"))
+        return np.unique(np.concatenate([owners[width][a:b] for a, b in zip(low, high)]))
 
     def search(seq: Sequences, first: int, last: int, hits: np.ndarray, width: int) -> dict[int, tuple]:
         found: dict[int, tuple] = {}
@@ -89,11 +102,15 @@ def _find(items: list[tuple[int, str]]):
             low, high = max(first, part[0] - longest), min(last, part[-1] + longest + width)
             shingles = seq.of(np.arange(low, high - width + 1), width)
             votes = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_votes(shingles), axis=0, dtype=np.int32)])
+            items_here = sharing(np.unique(seq.of(part, width)), width)
             for index in by_width[width]:
+                wanted = np.flatnonzero(np.isin(index.numbers, items_here))
+                if not len(wanted):
+                    continue
                 size = min(index.length - width + 1, len(shingles))
                 starts = np.unique((part[:, None] - low - np.arange(size)).ravel())
                 starts = starts[(starts >= 0) & (starts + size <= len(shingles))]
-                for start, item, similarity in index.matches(shingles, votes, starts, size):
+                for start, item, similarity in index.matches(shingles, votes, starts, size, wanted):
                     if similarity > found.get(item, (0.0,))[0]:
                         found[item] = (similarity, low + start - first, size + width - 1)
         return found

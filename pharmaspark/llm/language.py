@@ -90,9 +90,9 @@ def fit_languages(labelled: DataFrame, id: str, text: str, lang: str, sample: in
     part = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / size[k]))])
     chosen = rows.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < part[F.col("lang")] * (1 << 20))
     found = chosen.select("text", "lang").mapInArrow(_counts, "lang string, feature long, n long").groupBy(
-        "lang", "feature").agg(F.sum("n").alias("n")).toPandas()
+        "lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     count = np.zeros((FEATURES + len(SCRIPT_STARTS), len(languages)))
-    count[found["feature"], pd.Index(languages).get_indexer(found["lang"])] = found["n"]
+    count[found["feature"], pd.Index(languages).get_indexer(found["lang"].to_pylist())] = found["n"]
     features, scripts = count[:FEATURES] + 0.1, count[FEATURES:]
     allowed = scripts >= 0.001 * np.maximum(1, scripts.sum(axis=0))
     allowed |= ~allowed.any(axis=1, keepdims=True)

@@ -11,6 +11,7 @@ step takes the piece that fits the piece before it.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
@@ -32,46 +33,50 @@ class Encoder:
     def __init__(self, model: bytes):
         self.vocabulary = Vocabulary(model)
         self.longest = max(map(len, self.vocabulary.ids))
+        self.size = self.vocabulary.library.get_piece_size()
         self.known: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[int, bool] = {}
 
     def _stay_apart(self, a: str, b: str) -> bool:
-        found = self.apart.get((a, b))
-        if found is None:
-            ends = [end for end in merged_spans(a + b, self.vocabulary.ranks) if end]
-            found = self.apart[a, b] = ends == [len(a), len(a + b)][not a :]
-        return found
+        ends = [end for end in merged_spans(a + b, self.vocabulary.ranks) if end]
+        return ends == [len(a), len(a + b)][not a :]
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode new words, depth-first through their shared prefixes."""
-        pieces, before, last = self.vocabulary.ids, "", [""]
+        find, apart, before = self.vocabulary.ids.get, self.apart, ""
+        last: list[tuple[str, int] | None] = [("", self.size)]  # piece and identifier; characters outside the vocabulary have none
         for word in sorted(words):
             shared = len(commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
+                state = None
                 for start in range(max(0, end - self.longest), end):
                     piece = word[start:end]
-                    if (piece in pieces or end - start == 1) and last[start] is not None and self._stay_apart(last[start], piece):
-                        last.append(piece)
+                    i = find(piece)
+                    if i is None or last[start] is None:
+                        continue
+                    previous, j = last[start]
+                    fits = apart.get(pair := j * self.size + i)
+                    if fits is None:
+                        fits = apart[pair] = self._stay_apart(previous if j < self.size else "", piece)
+                    if fits:
+                        state = piece, i
                         break
-                else:
-                    last.append(None)
-            before, end, path = word, len(word), []
+                last.append(state or ((word[end - 1], self.size) if find(word[end - 1]) is None else None))
+            before, end, ids = word, len(word), []
             while end:
-                path.append(last[end])
-                end -= len(last[end])
-            ids = []
-            for piece in reversed(path):
-                ids += [pieces[piece]] if piece in pieces else [self.vocabulary.bytes[b] for b in piece.encode()]
-            self.known[word] = np.array(ids, np.int32).tobytes()
+                piece, i = last[end]
+                ids += [i] if i < self.size else [self.vocabulary.bytes[b] for b in reversed(piece.encode())]
+                end -= len(piece)
+            self.known[word] = array("i", reversed(ids)).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The piece identifiers of each text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-            self.apart.clear()
+        for memory in (self.known, self.apart):
+            if len(memory) > REMEMBERED_WORDS:
+                memory.clear()
         marked = [self.vocabulary.marked(text) for text in texts]
-        self.learn(set().union(*marked) - self.known.keys())
+        self.learn(word for word in set().union(*marked) if word not in self.known)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in marked]
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmaspark.llm.pieces import Vocabulary, model_bytes
+from pharmaspark.llm.words import slices
 from pharmaspark.sources.tables import table
 
 TOKEN_LIMIT = 4096
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 def merged_spans(word: str, ranks: dict[str, int]) -> list[int]:
@@ -57,13 +58,14 @@ def count_tokens(docs: DataFrame, model: bytes, id: str = "doc_id", text: str =
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, known = Vocabulary(model), {}
-        for batch in batches:
+        for batch in slices(batches, "text"):
             sizes, counts = [], []
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 words = vocabulary.marked(text)
-                for word in set(words) - known.keys():
-                    known[word] = count_word(word, vocabulary.ranks)
+                for word in words:
+                    if word not in known:
+                        known[word] = count_word(word, vocabulary.ranks)
                 sizes.append(len(text.encode()))
                 counts.append(sum(map(known.__getitem__, words)))
                 if len(known) > REMEMBERED_WORDS:

@@ -119,9 +119,9 @@ def fit_toxicity(
     marks = labels.where(F.col(label).isNotNull()).groupBy(F.col(id).alias("key")).agg(F.max(label).cast("int").alias("toxic"))
     counted = F.pmod(F.xxhash64("key"), F.lit(4)) > 0
     found = texts.where(counted & F.col("text").isNotNull()).join(marks.where(counted), "key").select("text", "toxic").mapInArrow(
-        _text_counts, "word int, ordinary int, toxic int").groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
+        _text_counts, "word int, ordinary int, toxic int").groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
     count = np.zeros((2, 1 << WORD_BITS))
-    count[0, found["word"]], count[1, found["word"]] = found["ordinary"], found["toxic"]
+    count[:, found["word"]] = found["ordinary"], found["toxic"]
     model = ToxicityModel(word_ratios(*count))
     ratios = scratch.save("ratios", mean_ratios(docs, model.ratios, id, text))
     level = F.round(F.col("ratio") * LEVELS) / LEVELS
