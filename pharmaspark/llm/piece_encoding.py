@@ -17,6 +17,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -32,7 +33,11 @@ class Encoder:
 
     def __init__(self, model: bytes):
         self.vocabulary = Vocabulary(model)
-        self.longest = max(map(len, self.vocabulary.ids))
+        # Lengths of the pieces that end in the same two characters, longest first.
+        lengths: dict[str, set[int]] = {}
+        for piece in self.vocabulary.ids:
+            lengths.setdefault(piece[-2:], {1}).add(len(piece))
+        self.lengths = {ending: sorted(own, reverse=True) for ending, own in lengths.items()}
         self.size = self.vocabulary.library.get_piece_size()
         self.known: dict[str, bytes] = {}
         self.apart: dict[int, bool] = {}
@@ -43,17 +48,16 @@ class Encoder:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode new words, depth-first through their shared prefixes."""
-        find, apart, before = self.vocabulary.ids.get, self.apart, ""
+        find, apart, lengths, single, before = self.vocabulary.ids.get, self.apart, self.lengths.get, (1,), ""
         last: list[tuple[str, int] | None] = [("", self.size)]  # piece and identifier; characters outside the vocabulary have none
         for word in sorted(words):
             shared = len(commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 state = None
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    i = find(piece)
-                    if i is None or last[start] is None:
+                for length in lengths(word[end - 2 : end] if end > 1 else word[:1], single):
+                    start = end - length
+                    if start < 0 or last[start] is None or (i := find(piece := word[start:end])) is None:
                         continue
                     previous, j = last[start]
                     fits = apart.get(pair := j * self.size + i)
@@ -80,13 +84,7 @@ class Encoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in marked]
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """Add the column `ids`: each text's piece identifiers, without begin and end marks.
-
-    They equal the SentencePiece library's for the same BPE model. A null text gives an
-    empty list. All rows and other columns pass unchanged; a column named `ids` is replaced.
-    """
-
+def _encoding(model: bytes, text: str, ids: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
         for batch in slices(batches, text):
@@ -96,17 +94,10 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), values)], names=[*batch.schema.names, ids])
 
-    docs = docs.drop(ids)
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField(ids, ArrayType(IntegerType()))]))
+    return run
 
 
-def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
-    """Add the column `text`: the text that each list of piece identifiers stands for.
-
-    A null or empty list gives an empty text. Other columns pass unchanged; a column
-    named `text` is replaced.
-    """
-
+def _decoding(model: bytes, ids: str, text: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model)
         content = [b""] * vocabulary.library.get_piece_size()
@@ -118,16 +109,43 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "piece_ids", text
             texts = [b"".join(map(content.__getitem__, x.as_py() or ())).decode(errors="replace")[1:] for x in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
 
+    return run
+
+
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids") -> DataFrame:
+    """Add the column `ids`: each text's piece identifiers, without begin and end marks.
+
+    They equal the SentencePiece library's for the same BPE model. A null text gives an
+    empty list. All rows and other columns pass unchanged; a column named `ids` is replaced.
+    """
+    docs = docs.drop(ids)
+    return docs.mapInArrow(_encoding(model, text, ids), StructType([*docs.schema, StructField(ids, ArrayType(IntegerType()))]))
+
+
+def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
+    """Add the column `text`: the text that each list of piece identifiers stands for.
+
+    A null or empty list gives an empty text. Other columns pass unchanged; a column
+    named `text` is replaced.
+    """
     encoded = encoded.drop(text)
-    return encoded.mapInArrow(run, StructType([*encoded.schema, StructField(text, StringType())]))
+    return encoded.mapInArrow(_decoding(model, ids, text), StructType([*encoded.schema, StructField(text, StringType())]))
 
 
 def encode_and_verify(docs: DataFrame, model: bytes, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The id, piece_ids, n_tokens and round_trip (whether decoding gives the text back) of every text."""
-    rows = docs.select(id, F.col(text).cast("string").alias("text"))
-    return decode_pieces(encode_texts(rows, model), model).select(
-        id, "piece_ids", F.size("piece_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    """The id, piece_ids, n_tokens and round_trip (whether decoding gives the text back) of every text.
+
+    Encoding and decoding share one Python worker, so texts and pieces do not travel in between.
+    """
+    rows = docs.select(F.col(id).alias("key"), F.col(text).cast("string").alias("text"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decoding(model, "piece_ids", "decoded")(_encoding(model, "text", "piece_ids")(batches)):
+            same = pc.equal(batch.column("decoded"), pc.fill_null(batch.column("text"), ""))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("piece_ids"), same], names=["key", "piece_ids", "round_trip"])
+
+    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, piece_ids array<int>, round_trip boolean").select(
+        F.col("key").alias(id), "piece_ids", F.size("piece_ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
