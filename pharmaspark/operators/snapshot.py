@@ -35,8 +35,10 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def merge_into(batch: DataFrame, path: str, key: str, version: str, buckets: int) -> DataFrame:

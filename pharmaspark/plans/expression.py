@@ -26,18 +26,6 @@ TPM_SCALE = 1_000_000.0
 # ------------------------------------------------------------------ ingest
 
 
-def ingest_rpkm_matrix(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The exploration matrix as a long table keyed by (row_ord, col_ord), NaN as NULL, written."""
-    cells = rpkm_cells(spark, tables)
-    return write_and_read(cells, output or table_path(spark, "rpkm_matrix"))
-
-
-INGEST_RPKM_MATRIX_SQL = f"""
-SELECT row_ord, col_ord, gene_id, gene_symbol AS gene, sample_header AS sample, {no_nan('rpkm')} AS value
-FROM rpkm_cells
-"""
-
-
 def ingest_tpm_matrix(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The training matrix as a long table with the cell line parsed from each header, written."""
     cells = tpm_cells(spark, tables)
@@ -129,8 +117,9 @@ def gene_row_table(cells: DataFrame) -> DataFrame:
     # about one per gene row, so no sort-based string aggregation touches the cells.
     flags = cells.groupBy("row_ord").agg(
         F.count_if(F.col("value").isNull() | F.col("gene").isNull() | F.col("gene_id").isNull()).alias("_nulls"))
-    names = cells.select("row_ord", "gene", "gene_id").distinct().groupBy("row_ord").agg(
-        F.min("gene").alias("gene"), F.min("gene_id").alias("gene_id"))
+    # A row's symbol is that of its first cell which has one.
+    names = cells.groupBy("row_ord", "gene", "gene_id").agg(F.min("col_ord").alias("_col")).groupBy("row_ord").agg(
+        F.min_by("gene", F.when(F.col("gene").isNotNull(), F.col("_col"))).alias("gene"), F.min("gene_id").alias("gene_id"))
     rows = flags.join(names, "row_ord")
     firsts = rows.where(F.col("gene").isNotNull()).groupBy("gene").agg(F.min("row_ord").alias("_first"))
     return rows.join(firsts, "gene", "left").select(
@@ -268,6 +257,17 @@ SELECT row_ord, gene, col_ord, sample, tpm FROM m WHERE row_ord IN (SELECT row_o
 """
 
 
+def tie_groups(means: DataFrame, value: str = "mean_tpm") -> DataFrame:
+    """Add `tie`, an ascending number shared by values that follow each other within relative 1e-9; NULL for NULL.
+
+    For one row per sample column: the rows are ordered in a single window.
+    """
+    order = Window.orderBy(F.col(value).asc_nulls_last())
+    gap = F.col(value) - F.lag(value).over(order) > 1e-9 * F.abs(value)
+    marked = means.withColumn("_gap", F.coalesce(gap.cast("int"), F.lit(0)))
+    return marked.withColumn("tie", F.when(F.col(value).isNotNull(), F.sum("_gap").over(order))).drop("_gap")
+
+
 def _sig(c: Column, digits: int) -> Column:
     """`c` rounded to `digits` significant digits: equal keys mean equal within about 10^-digits."""
     e = F.floor(F.log10(F.abs(c)))
@@ -303,15 +303,15 @@ FROM (SELECT row_ord, any_value(gene) AS gene, avg(tpm) AS mean_tpm FROM m GROUP
 def sample_mean_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Mean TPM of every sample column across genes, ranked ascending (ties by col_ord, NULL last)."""
     means = sample_means(exploration(spark, tables))
-    ranked = global_row_number(means, [(_sig(F.col("mean_tpm"), 9), False), (F.col("col_ord"), False)], "_pos")
-    return ranked.select("col_ord", "sample", "mean_tpm", (F.col("_pos") - 1).alias("position"))
+    position = F.row_number().over(Window.orderBy(F.col("tie").asc_nulls_last(), "col_ord")) - 1
+    return tie_groups(means).select("col_ord", "sample", "mean_tpm", position.cast("bigint").alias("position"))
 
 
 def sample_mean_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Highest, lowest and median sample mean, and the samples holding the extremes."""
     means = sample_means(exploration(spark, tables)).where(F.col("mean_tpm").isNotNull())
-    key = _sig(F.col("mean_tpm"), 9)
-    return means.agg(
+    key = F.col("tie")
+    return tie_groups(means).agg(
         F.min_by(F.struct("mean_tpm", "sample"), F.struct((-key).alias("k"), F.col("col_ord"))).alias("_max"),
         F.min_by(F.struct("mean_tpm", "sample"), F.struct(key.alias("k"), F.col("col_ord"))).alias("_min"),
         F.median("mean_tpm").alias("median_mean"),

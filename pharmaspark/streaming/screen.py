@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 from pharmaspark.operators.snapshot import BUCKET, latest_per_key, merge_into, read_snapshot
 from pharmaspark.plans.screen import DEFAULT_HI, DEFAULT_LO
 from pharmaspark.session import table_path, write_and_read
-from pharmaspark.sources.tables import screen_from_raw, table
+from pharmaspark.sources.tables import require_columns, screen_from_raw, table
 
 # Declared schema of delivered screen rows.
 SCREEN_SCHEMA = StructType([
@@ -40,6 +40,8 @@ def snapshot_of(rows: DataFrame) -> DataFrame:
 
 def ingest_screen_auc(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The current screen snapshot from all delivered rows, written as a table."""
+    delivered = table(spark, tables, "screen_auc")
+    require_columns(delivered, SCREEN_SCHEMA.names, "screen_auc")  # a declared schema alone would read them as NULL
     raw = spark.read.schema(SCREEN_SCHEMA).parquet(f"{tables.rstrip('/')}/screen_auc.parquet")
     return write_and_read(snapshot_of(screen_from_raw(raw)), output or table_path(spark, "screen_snapshot"))
 
@@ -121,6 +123,8 @@ def stream_screen_snapshot(spark: SparkSession, source: str, snapshot: str, chec
     the snapshot buckets the batch touched. Returns the running query;
     `processAllAvailable()` drains what has arrived.
     """
+    if (landed := read_snapshot(spark, source)) is not None:
+        require_columns(landed, SCREEN_SCHEMA.names, source)
     stream = spark.readStream.schema(SCREEN_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

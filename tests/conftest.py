@@ -13,7 +13,7 @@ from pharmaspark.session import build_session
 
 TABLES = (
     "screen_auc", "rpkm_cells", "tpm_cells", "model_registry", "holdout_results",
-    "uploads", "upload_cells",
+    "uploads", "upload_cells", "gct_lines",
 )
 
 

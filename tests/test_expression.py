@@ -1,11 +1,12 @@
 from pyspark.sql import functions as F
 
 from pharmaspark.plans import expression as E
+from pharmaspark.plans import matrix_files as M
 from tests.conftest import assert_same
 
 
 def test_ingest(spark, sf_dir):
-    assert_same(E.ingest_rpkm_matrix(spark, sf_dir), E.INGEST_RPKM_MATRIX_SQL, sf_dir, ["row_ord", "col_ord"])
+    assert_same(M.ingest_rpkm_matrix(spark, sf_dir), M.INGEST_RPKM_MATRIX_SQL, sf_dir, ["file_id", "row_ord", "col_ord"])
     assert_same(E.ingest_tpm_matrix(spark, sf_dir), E.INGEST_TPM_MATRIX_SQL, sf_dir, ["row_ord", "col_ord"])
     assert_same(E.gene_variance(spark, sf_dir), E.GENE_VARIANCE_SQL, sf_dir, ["row_ord"], rel=1e-7)
 
