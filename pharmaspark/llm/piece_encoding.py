@@ -106,7 +106,9 @@ def _decoding(model: bytes, ids: str, text: str):
         for byte, i in enumerate(vocabulary.bytes):
             content[i] = bytes([byte])
         for batch in batches:
-            texts = [b"".join(map(content.__getitem__, x.as_py() or ())).decode(errors="replace")[1:] for x in batch.column(ids)]
+            parts = list(map(content.__getitem__, batch.column(ids).flatten().to_numpy(zero_copy_only=False).tolist()))
+            ends = np.cumsum(pc.fill_null(batch.column(ids).value_lengths(), 0).to_numpy(zero_copy_only=False)).tolist()
+            texts = [b"".join(parts[a:b]).decode(errors="replace")[1:] for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
 
     return run
