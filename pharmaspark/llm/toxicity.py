@@ -30,6 +30,8 @@ DISCOUNT_DEVIATIONS = 2.0
 #: Weight of the shared backoff model against a class's own counts.
 BACKOFF = 10.0
 LEVELS = 2000
+#: Up to this many labels (about 16 MB) go to the texts; beyond it, texts and labels meet in a shuffle.
+BROADCAST_LABELS = 1_000_000
 
 _BYTES = byte_table(b"!\"#$%&()*+,-./0123456789:;<=>?@[\\]^_`{|}~", lower=True)
 
@@ -117,6 +119,9 @@ def fit_toxicity(
     """
     texts = docs.select(F.col(id).alias("key"), F.col(text).cast("string").alias("text"))
     marks = labels.where(F.col(label).isNotNull()).groupBy(F.col(id).alias("key")).agg(F.max(label).cast("int").alias("toxic"))
+    marks = scratch.save("marks", marks)
+    if marks.count() <= BROADCAST_LABELS:
+        marks = F.broadcast(marks)
     counted = F.pmod(F.xxhash64("key"), F.lit(4)) > 0
     found = texts.where(counted & F.col("text").isNotNull()).join(marks.where(counted), "key").select("text", "toxic").mapInArrow(
         _text_counts, "word int, ordinary int, toxic int").groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
