@@ -75,7 +75,7 @@ WITH l AS (SELECT file_id, line_no, text, string_split(text, chr(9)) AS f FROM g
 h AS (SELECT file_id, max(CASE WHEN line_no = 0 THEN text END) AS version, max(CASE WHEN line_no = 1 THEN f END) AS sizes,
              max(CASE WHEN line_no = 2 THEN f END) AS names FROM l GROUP BY file_id),
 r AS (SELECT file_id, count(*) AS n, min(len(f)) AS least, max(len(f)) AS most,
-             bool_or(len(list_filter(f[3:], v -> v NOT IN ('', 'NA', 'NaN', 'nan') AND TRY_CAST(v AS DOUBLE) IS NULL)) > 0) AS bad
+             bool_or(len(list_filter(f[3:], lambda v: v NOT IN ('', 'NA', 'NaN', 'nan') AND TRY_CAST(v AS DOUBLE) IS NULL)) > 0) AS bad
       FROM l WHERE line_no > 2 GROUP BY file_id),
 ok AS (SELECT h.file_id, names FROM h JOIN r USING (file_id)
        WHERE version = '#1.2' AND TRY_CAST(sizes[1] AS BIGINT) = n AND TRY_CAST(sizes[2] AS BIGINT) = len(names) - 2
