@@ -24,11 +24,6 @@ def tissue_of(header: Column | str) -> Column:
     return F.get(F.split(h, "_", 3), 1)
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL (ANSI mode raises on plain division)."""
-    return F.try_divide(num, den)
-
-
 def clamp_bin(value: Column, lo: Column, hi: Column, bins: int) -> Column:
     """Equal-width bin of `value` in [lo, hi]: hi goes to the last bin, a zero range to bin 0."""
     raw = F.floor(F.lit(bins) * (value - lo) / (hi - lo))

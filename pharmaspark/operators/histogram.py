@@ -26,7 +26,8 @@ def histogram(df: DataFrame, value: str, bins: int, by: list[str] | tuple[str, .
     if not by:
         vals = vals.withColumn("_all", F.lit(0))
     ranges = vals.groupBy(*keys).agg(F.min("_v").alias("_vmin"), F.max("_v").alias("_vmax"))
-    binned = vals.join(ranges, keys).select(
+    # Without groups there is one range, which goes to the values.
+    binned = vals.join(ranges if by else F.broadcast(ranges), keys).select(
         *keys, clamp_bin(F.col("_v"), F.col("_vmin"), F.col("_vmax"), bins).alias("bin")
     )
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))

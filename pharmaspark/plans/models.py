@@ -164,8 +164,8 @@ def fit_knn_by_drug(spark: SparkSession, tables: str, k: int = 5, weights: str =
 
 
 def fit_decision_tree_by_drug(spark: SparkSession, tables: str, max_depth: int = 5, min_leaf: int = 1) -> DataFrame:
-    """Per compound, a squared-error regression tree."""
-    return fit_predict_by_drug(training_scores(spark, tables), lambda: est.RegressionTree(max_depth, min_leaf))
+    """Per compound, a squared-error regression tree, pruned by cross-validation on its train lines."""
+    return fit_predict_by_drug(training_scores(spark, tables), lambda: est.PrunedTree(max_depth, min_leaf))
 
 
 def fit_random_forest_by_drug(spark: SparkSession, tables: str, n_estimators: int = 100,

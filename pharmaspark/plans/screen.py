@@ -147,13 +147,8 @@ FROM (SELECT cpd_name AS drug, min(record_id) AS first_record
 def screen_auc_histograms(spark: SparkSession, tables: str, bins: int = 50) -> DataFrame:
     """Fifty-bin histograms of AUC and of average AUC over all measurements."""
     screen = screen_rows(spark, tables)
-    long = screen.select(
-        F.inline(F.array(
-            F.struct(F.lit("auc").alias("measure"), F.col("auc").alias("v")),
-            F.struct(F.lit("avg_auc").alias("measure"), F.col("avg_auc").alias("v")),
-        ))
-    )
-    return histogram(long, "v", bins, by=["measure"])
+    parts = [histogram(screen, c, bins).select(F.lit(c).alias("measure"), "*") for c in ("auc", "avg_auc")]
+    return parts[0].unionByName(parts[1])
 
 
 def _hist_sql(source: str, value: str, bins: int, by: list[str]) -> str:

@@ -1,9 +1,9 @@
 import numpy as np
-import pandas as pd
 import pytest
 
 from pharmaspark.operators import estimators as est
 from pharmaspark.plans import models as M
+from pharmaspark.plans.chains import _Poly, _Scaler
 from pharmaspark.plans.training import fit_drug_pca
 
 
@@ -102,6 +102,49 @@ def test_tree_single_split():
     assert list(t.predict(x)) == [1.0, 1.0, 5.0, 5.0]
 
 
+def test_elastic_net_is_optimal_after_transforms():
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((60, 4)) * [1, 10, 0.1, 3] + 2
+    y = x[:, 0] * x[:, 1] + rng.standard_normal(60)
+    for steps, l1_ratio in (([_Poly(2)], 1.0), ([_Poly(3), _Scaler("MinMaxScaler")], 0.4)):
+        z = x
+        for step in steps:
+            z = step.fit(z).transform(z)
+        model = est.ElasticNet(0.05, l1_ratio).fit(z, y)
+        zc, left = z - z.mean(axis=0), y - model.predict(z)
+        size = np.sqrt((zc * zc).mean(axis=0))
+        slope = (zc.T @ left / 60 - 0.05 * (1 - l1_ratio) * model.coef_) / size
+        used = model.coef_ != 0
+        edge = 0.05 * l1_ratio / size
+        assert used.any() and left.mean() == pytest.approx(0, abs=1e-9)
+        np.testing.assert_allclose(slope[used], (np.sign(model.coef_) * edge)[used], atol=1e-4 * y.std())
+        assert (np.abs(slope[~used]) <= edge[~used] + 1e-4 * y.std()).all()
+
+
+def test_matching_pursuit_and_partial_least_squares():
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((80, 6)) * [1, 2, 3, 4, 5, 6]
+    y = 4 * x[:, 2] - 3 * x[:, 5] + 7
+    two = est.MatchingPursuit(2).fit(x, y)
+    np.testing.assert_allclose(two.coef_, [0, 0, 4, 0, 0, -3], atol=1e-9)
+    assert np.count_nonzero(est.MatchingPursuit().fit(x, y).coef_) == 1
+    noisy = y + rng.standard_normal(80)
+    full = est.PartialLeastSquares(6).fit(x, noisy)
+    np.testing.assert_allclose(full.predict(x), est.RidgeRegressor(0.0).fit(x, noisy).predict(x), atol=1e-8)
+    constant = np.full(80, 3.0)
+    for model in (est.ElasticNet(0.0), est.MatchingPursuit(), est.PartialLeastSquares(), est.PrunedTree()):
+        np.testing.assert_allclose(model.fit(x, constant).predict(x), 3.0)
+
+
+def test_pruned_tree_keeps_signal_and_cuts_noise():
+    rng = np.random.default_rng(7)
+    x = rng.standard_normal((200, 5))
+    step = np.where(x[:, 1] > 0, 5.0, 1.0)
+    assert est.PrunedTree().fit(x, step).depth_ == 1
+    assert est.PrunedTree().fit(x, rng.standard_normal(200)).depth_ == 0
+    assert est.PrunedTree().fit(x[:1], step[:1]).predict(x[:2]).tolist() == [step[0]] * 2
+
+
 def test_pooled_quality(scores, frames):
     base = []
     for drug, g in frames.groupby("drug"):
@@ -109,7 +152,7 @@ def test_pooled_quality(scores, frames):
         te = g[g.side == "test"].groupby("cell_line")["label"].first()
         base += list((te - tr.mean()) ** 2)
     base_rmse = np.sqrt(np.mean(base))
-    pdf = M.fit_predict_by_drug(scores, lambda: est.RandomForest(50, None, 42)).toPandas()
-    rmse = np.sqrt(np.mean((pdf["actual"] - pdf["predicted"]) ** 2))
-    assert rmse <= base_rmse * 1.1
-    assert isinstance(pdf, pd.DataFrame)
+    for make, limit in ((lambda: est.RandomForest(100, None, 42), 1.0), (lambda: est.PrunedTree(), 1.1),
+                        (lambda: est.GradientBoosting(seed=42), 1.1)):
+        pdf = M.fit_predict_by_drug(scores, make).toPandas()
+        assert np.sqrt(np.mean((pdf["actual"] - pdf["predicted"]) ** 2)) <= base_rmse * limit
