@@ -1,36 +1,38 @@
 """Per-compound training data: labels, split, gene selection and principal components.
 
 Every compound gets its own model, so the compound is a grouping key, never a
-loop. The training matrix is joined to each compound's labelled cell lines
-(the fan-out of the job) and all per-compound work happens in groups keyed by
-(compound, gene block) whose size is bounded by a block of genes times the
-compound's cell lines. Only per-compound Gram matrices, bounded by the number
-of cell lines squared, are decomposed as a whole.
+loop. The training matrix is packed into gene rows, and work that needs both genes
+and compounds runs in tiles: a block of gene rows with a part of the compounds.
+Only the products of one compound's cell lines, bounded by their number squared,
+are decomposed as a whole.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-)
 from pyspark.sql.window import Window
 
 from pharmaspark.operators.pca import keep_until
-from pharmaspark.operators.ranking import global_row_number
 from pharmaspark.plans.sqltext import no_nan
-from pharmaspark.session import parallelism, reliable_checkpoint, spread
+from pharmaspark.session import reliable_checkpoint, spread
 from pharmaspark.sources.tables import screen_rows, tpm_cells
 
 DEFAULT_DROP = 0.2
 DEFAULT_VARIANCE = 0.90
-GENE_BLOCK = 2048
+#: Gene rows and drugs whose products one task computes together.
+GENE_BLOCK = 1024
+DRUG_PART = 16
+#: Lines of a drug whose products are summed together, and new samples that are scored together.
+STRIP_LINES = 128
+SAMPLE_GROUP = 1024
 
 
 def training_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,16 +91,14 @@ def select_genes(stats: DataFrame, drop: float = DEFAULT_DROP) -> DataFrame:
         "rank", F.row_number().over(by_drug.orderBy(F.desc("variance"), "gene", "row_ord")).cast("bigint")
     ).withColumn("_total", F.count(F.lit(1)).over(by_drug))
     if 0 < drop < 1:
-        ranked = ranked.where(F.col("rank") <= F.floor(F.col("_total") * F.lit(1.0 - drop)))
+        ranked = ranked.where(F.col("rank") <= F.floor(F.col("_total") * F.lit(1 - Decimal(str(drop)))))
     return ranked.select("drug", "row_ord", "gene", "variance", "rank")
 
 
 def drug_training_genes(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP) -> DataFrame:
     """Per compound, the non-zero gene rows kept for its model (the most variable 80% by default)."""
-    lines = _lines(split_labels(training_labels(spark, tables))).cache()
-    layout = column_layout(spark, lines)
-    vectors = gene_vectors(tpm_cells(spark, tables), layout)
-    return select_genes(block_gene_stats(vectors, layout), drop)
+    lines = reliable_checkpoint(_lines(split_labels(training_labels(spark, tables))))
+    return select_genes(gene_stats(gene_rows(tpm_cells(spark, tables), lines), drug_columns(lines)), drop)
 
 
 DRUG_TRAINING_GENES_SQL = f"""
@@ -115,311 +115,299 @@ SELECT drug, row_ord, gene, variance, CAST(rank AS BIGINT) AS rank FROM r WHERE
 
 # ------------------------------------------------------------------ per-drug PCA
 
-_GRAM_SCHEMA = StructType([
-    StructField("drug", StringType()), StructField("n", IntegerType()), StructField("gram", ArrayType(DoubleType())),
-])
-_EIGEN_SCHEMA = StructType([
-    StructField("drug", StringType()), StructField("component", IntegerType()),
-    StructField("eigenvalue", DoubleType()), StructField("ratio", DoubleType()),
-    StructField("cumulative", DoubleType()), StructField("u", ArrayType(DoubleType())),
-])
-_PASS2_SCHEMA = StructType([
-    StructField("kind", StringType()), StructField("drug", StringType()), StructField("key", LongType()),
-    StructField("component", IntegerType()), StructField("value", DoubleType()), StructField("mean", DoubleType()),
-])
+_STATS_SCHEMA = "drug string, row_ord long, gene string, _sum double, _n long, variance double"
+_PRODUCT_SCHEMA = "drug string, strip int, n_train int, product array<double>"
+_EIGEN_SCHEMA = (
+    "drug string, component int, eigenvalue double, ratio double, cumulative double, weight array<double>, raw array<double>")
+_PEAK_SCHEMA = "drug string, component int, size double, row_ord long, loading double, offset double"
+_LOADING_SCHEMA = "drug string, row_ord long, gene string, mean double, component int, loading double"
+_SCORE_SCHEMA = "drug string, component int, upload_id long, col_ord long, score double"
 
 
 @dataclass
 class DrugFit:
-    """The per-drug PCA fit, its oriented loadings and the standardised scores of labelled lines."""
+    """The per-drug PCA fit, as tables. Loadings follow from it and are only computed when read."""
 
-    lines: DataFrame     # drug, cell_line, label, col_ord, side, idx, n_train
-    fit: DataFrame       # drug, component, variance, ratio, cumulative, n_train, n_genes
-    loadings: DataFrame  # drug, row_ord, gene, mean, component, loading (oriented)
-    scores: DataFrame    # drug, cell_line, side, label, component, raw, z
-    score_stats: DataFrame  # drug, component, raw_mean, raw_std (train side)
+    lines: DataFrame        # drug, cell_line, label, col_ord, side, idx, n_train
+    fit: DataFrame          # drug, component, variance, ratio, cumulative, n_train, n_genes
+    scores: DataFrame       # drug, cell_line, side, label, component, raw, z
+    score_stats: DataFrame  # drug, component, raw_mean, raw_std (train side), offset (scores of the mean line)
+    rows: DataFrame         # row_ord, gene, block, cols, vals: the packed training matrix
+    members: DataFrame      # drug, part, block, cols, n_train, kept: a drug's lines, and its genes in a block
+    weights: DataFrame      # drug, component, weight: loadings are a gene's centred train values times these
+
+    @property
+    def loadings(self) -> DataFrame:
+        """drug, row_ord, gene, mean, component, loading of every kept gene and component."""
+        return drug_loadings(self)
 
 
 def _lines(split: DataFrame) -> DataFrame:
     """Labelled lines per drug numbered train first (idx 0..n_train-1), then test; both by cell_line."""
     order = Window.partitionBy("drug").orderBy(F.col("side").desc(), "cell_line")
     return split.withColumn("idx", (F.row_number().over(order) - 1).cast("int")).withColumn(
-        "n_train", F.count_if(F.col("side") == "train").over(Window.partitionBy("drug")).cast("int")
-    ).withColumn("n_lines", F.count(F.lit(1)).over(Window.partitionBy("drug")).cast("int"))
-
+        "n_train", F.count_if(F.col("side") == "train").over(Window.partitionBy("drug")).cast("int"))
 
-@dataclass
-class ColumnLayout:
-    """Dense positions of the labelled training columns, and each drug's columns in idx order."""
-
-    index: DataFrame      # col_ord, j
-    width: int            # number of labelled columns
-    drugs: object         # broadcast {drug: (j array in idx order, n_train)}
-    n_blocks: int = 1
-
-
-# Largest number of (drug, column) entries shipped to every task as the column layout.
-MAX_LAYOUT_ENTRIES = 50_000_000
-# Largest number of eigenvector doubles shipped to every task in one projection pass.
-MAX_EIGEN_DOUBLES = 16_000_000
-
-
-def column_layout(spark: SparkSession, lines: DataFrame) -> ColumnLayout:
-    """Number the labelled columns and collect each drug's column list (bounded by drugs x columns)."""
-    cols = lines.select("col_ord").distinct()
-    index = global_row_number(cols, [(F.col("col_ord"), False)], "_j").select(
-        "col_ord", (F.col("_j") - 1).cast("int").alias("j")).cache()
-    per_drug = lines.join(index, "col_ord").groupBy("drug").agg(
-        F.array_sort(F.collect_list(F.struct("idx", "j"))).alias("_c"), F.first("n_train").alias("n_train"))
-    total = lines.count()
-    if total > MAX_LAYOUT_ENTRIES:
-        raise ValueError(f"{total} labelled (drug, cell line) pairs exceed the layout bound {MAX_LAYOUT_ENTRIES}")
-    layout = {r["drug"]: (np.array([e["j"] for e in r["_c"]], dtype=np.int64), int(r["n_train"]))
-              for r in per_drug.collect()}
-    width = index.count()
-    return ColumnLayout(index=index, width=width, drugs=spark.sparkContext.broadcast(layout))
-
-
-def gene_vectors(cells: DataFrame, layout: ColumnLayout) -> DataFrame:
-    """One row per gene row: its values over all labelled columns (NULL where missing), and its block.
-
-    Each gene row is shuffled once, whatever the number of drugs; every
-    per-drug step then works inside these vectors.
-    """
-    n_genes = cells.agg(F.count_distinct("row_ord")).first()[0] or 0
-    # Enough blocks to occupy every core, none larger than GENE_BLOCK gene rows.
-    layout.n_blocks = max(1, math.ceil(n_genes / GENE_BLOCK), min(2 * parallelism(cells.sparkSession), n_genes))
-    joined = cells.select("row_ord", "col_ord", "value").join(layout.index, "col_ord")
-    names = cells.select("row_ord", "gene").distinct().groupBy("row_ord").agg(F.min("gene").alias("gene"))
-    packed = joined.groupBy("row_ord").agg(
-        F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_m")).join(names, "row_ord")
-    vec = F.transform(F.sequence(F.lit(0), F.lit(layout.width - 1)), lambda i: F.try_element_at("_m", i))
-    blocked = packed.select("row_ord", "gene", vec.alias("vec"),
-                            F.pmod(F.xxhash64("row_ord"), F.lit(layout.n_blocks)).cast("int").alias("block"))
-    return reliable_checkpoint(spread(blocked, "block", partitions=layout.n_blocks))
 
+def gene_rows(cells: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per gene row with its cells of labelled columns, and its block of neighbouring gene rows."""
+    cell = F.collect_list(F.struct(F.col("col_ord").cast("int").alias("c"), F.col("value").alias("v")))
+    packed = cells.join(lines.select("col_ord").distinct(), "col_ord").groupBy("row_ord").agg(
+        F.min("gene").alias("gene"), cell.alias("_c"))
+    return reliable_checkpoint(packed.select(
+        "row_ord", "gene", F.floor(F.col("row_ord") / GENE_BLOCK).cast("int").alias("block"),
+        F.col("_c.c").alias("cols"), F.col("_c.v").alias("vals")))
 
-_STATS_SCHEMA = StructType([
-    StructField("drug", StringType()), StructField("row_ord", LongType()), StructField("gene", StringType()),
-    StructField("_sum", DoubleType()), StructField("_n", LongType()), StructField("variance", DoubleType()),
-])
 
+def drug_columns(lines: DataFrame) -> DataFrame:
+    """(drug, part, cols, n_train): each drug's matrix columns in idx order, and its part of the drugs."""
+    drugs = lines.groupBy("drug").agg(
+        F.array_sort(F.collect_list(F.struct("idx", F.col("col_ord").cast("int").alias("c"))))["c"].alias("cols"),
+        F.first("n_train").alias("n_train"))
+    parts = max(1, math.ceil(lines.select("drug").distinct().count() / DRUG_PART))
+    return drugs.withColumn("part", F.pmod(F.xxhash64("drug"), F.lit(parts)).cast("int"))
 
-def _matrix(pdf: pd.DataFrame) -> np.ndarray:
-    return np.array(np.vstack(pdf["vec"].to_numpy()), dtype=float)
 
+def tile_apply(rows: DataFrame, members: DataFrame, fn: Callable, schema: str, *more: str) -> DataFrame:
+    """`fn(gene rows, drugs)` for every tile: one block of gene rows and one part of the drugs.
 
-def block_gene_stats(vectors: DataFrame, layout: ColumnLayout) -> DataFrame:
+    A tile's size does not grow with the data's genes or drugs. `more` names further keys that
+    both sides carry.
+    """
+    keys = ["part", "block", *more]
+    dealt = rows.join(members.select("part", "block").distinct(), "block")
+    # New names for the same columns: both sides may come from one table, which the planner cannot tell apart.
+    members = members.select(*[F.col(c).alias(f"{c}_" if c in keys else c) for c in members.columns])
+    theirs = [f"{k}_" for k in keys]
+    return spread(dealt, *keys).groupBy(*keys).cogroup(spread(members, *theirs).groupBy(*theirs)).applyInPandas(fn, schema)
+
+
+def _frame(schema: str, parts: list[dict]) -> pd.DataFrame:
+    """The parts' rows below each other, with the schema's columns even if there are none."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    return pd.concat([pd.DataFrame(p, columns=names) for p in parts], ignore_index=True) if parts else pd.DataFrame(columns=names)
+
+
+def _matrix(rows: pd.DataFrame, members: pd.DataFrame) -> np.ndarray:
+    """Gene rows x matrix columns, NaN where the matrix has no value."""
+    width = 1 + max((int(c.max()) for side in (rows, members) for c in side["cols"] if len(c)), default=0)
+    x = np.full((len(rows), width), np.nan)
+    for own, cols, values in zip(x, rows["cols"], rows["vals"]):
+        own[cols] = values
+    return x
+
+
+def _gene_stats(rows: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    x, parts = _matrix(rows, members), []
+    for m in members.itertuples():
+        sub = x[:, m.cols]
+        ok = ~np.isnan(sub)
+        n, total = ok.sum(axis=1), np.where(ok, sub, 0.0).sum(axis=1)
+        mean = total / np.maximum(n, 1)
+        variance = np.where(ok, (sub - mean[:, None]) ** 2, 0.0).sum(axis=1) / np.maximum(n, 1)
+        parts.append({"drug": m.drug, "row_ord": rows["row_ord"], "gene": rows["gene"], "_sum": total, "_n": n, "variance": variance})
+    return _frame(_STATS_SCHEMA, parts)
+
+
+def gene_stats(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Per drug and gene row over the drug's labelled columns: sum, non-NULL count, population variance."""
-    drugs = layout.drugs
-
-    def stats(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = _matrix(pdf)
-            rows, names = pdf["row_ord"].to_numpy(), pdf["gene"].to_numpy()
-            for drug, (cols, _) in drugs.value.items():
-                sub = x[:, cols]
-                ok = ~np.isnan(sub)
-                n = ok.sum(axis=1)
-                total = np.where(ok, sub, 0.0).sum(axis=1)
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    mean = total / n
-                    var = np.where(ok, (sub - mean[:, None]) ** 2, 0.0).sum(axis=1) / n
-                has = n > 0
-                yield pd.DataFrame({"drug": drug, "row_ord": rows, "gene": names,
-                                    "_sum": np.where(has, total, np.nan), "_n": n.astype(np.int64),
-                                    "variance": np.where(has, var, np.nan)})
-
-    out = vectors.select("row_ord", "gene", "vec").mapInPandas(stats, _STATS_SCHEMA)
-    return out.withColumn("_sum", F.nanvl("_sum", F.lit(None).cast("double"))) \
-        .withColumn("variance", F.nanvl("variance", F.lit(None).cast("double")))
-
-
-def _rows_of(vec_pdf: pd.DataFrame) -> dict:
-    return {r: i for i, r in enumerate(vec_pdf["row_ord"].to_numpy())}
-
-
-def _gram_pass(drugs):
-    """Per gene block: each drug's share of its train-line Gram matrix over its kept genes there."""
-    def fn(vec_pdf: pd.DataFrame, kept_pdf: pd.DataFrame) -> pd.DataFrame:
-        if vec_pdf.empty or kept_pdf.empty:
-            return pd.DataFrame({"drug": pd.Series([], dtype="object"), "n": pd.Series([], dtype="int32"),
-                                 "gram": pd.Series([], dtype="object")})
-        x = np.nan_to_num(_matrix(vec_pdf))
-        pos = _rows_of(vec_pdf)
-        out = []
-        for drug, grp in kept_pdf.groupby("drug"):
-            cols, n_train = drugs.value[drug]
-            xd = x[np.ix_([pos[r] for r in grp["row_ord"].to_numpy()], cols[:n_train])]
-            xc = xd - xd.mean(axis=1, keepdims=True)
-            out.append((drug, n_train, (xc.T @ xc).ravel()))
-        return pd.DataFrame({"drug": [o[0] for o in out], "n": np.array([o[1] for o in out], dtype=np.int32),
-                             "gram": [o[2] for o in out]})
+    blocks = F.array_sort(F.collect_set("block"))
+    every = rows.agg(blocks.alias("blocks")).first()["blocks"] or [0]
+    members = columns.withColumn("block", F.explode(F.lit(every)))
+    stats = tile_apply(rows, members, _gene_stats, _STATS_SCHEMA)
+    seen = F.col("_n") > 0
+    return stats.withColumn("_sum", F.when(seen, F.col("_sum"))).withColumn("variance", F.when(seen, F.col("variance")))
+
+
+def _centred(rows: pd.DataFrame, members: pd.DataFrame) -> Iterator[tuple]:
+    """Each drug with the positions of its kept gene rows, their train means and their centred values by line."""
+    x = np.nan_to_num(_matrix(rows, members))
+    place = pd.Index(rows["row_ord"])
+    for m in members.itertuples():
+        at = place.get_indexer(m.kept)
+        at = at[at >= 0]
+        if len(at):
+            own = x[np.ix_(at, m.cols)]
+            mean = own[:, : m.n_train].mean(axis=1)
+            yield m, at, mean, own - mean[:, None]
+
+
+def _products(rows: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """A block's share of the products of each drug's lines with its train lines, in strips of lines."""
+    parts = []
+    for m, _, _, x in _centred(rows, members):
+        product = x.T @ x[:, : m.n_train]
+        strips = [product[i : i + STRIP_LINES].ravel() for i in range(0, len(product), STRIP_LINES)]
+        parts.append({"drug": m.drug, "strip": range(len(strips)), "n_train": m.n_train, "product": strips})
+    return _frame(_PRODUCT_SCHEMA, parts)
+
+
+def _add_products(pdf: pd.DataFrame) -> pd.DataFrame:
+    first = pdf.iloc[:1].copy()
+    first["product"] = [np.sum(pdf["product"].to_numpy(), axis=0)]
+    return first
+
+
+def _decompose(variance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Components of one drug from the products of its lines, and the scores of all its lines."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = int(pdf["n_train"].iloc[0])
+        product = np.concatenate(pdf.sort_values("strip")["product"].to_numpy()).reshape(-1, n)
+        values, vectors = np.linalg.eigh((product[:n] + product[:n].T) / 2)
+        values, vectors = np.clip(values[::-1], 0.0, None), vectors[:, ::-1]
+        if values.sum() <= 0:
+            return _frame(_EIGEN_SCHEMA, [])
+        ratios = values / values.sum()
+        kept = keep_until(ratios, variance)
+        size = np.sqrt(values[:kept])
+        weight = vectors[:, :kept] * np.divide(1.0, size, out=np.zeros(kept), where=size > 0)
+        return _frame(_EIGEN_SCHEMA, [{
+            "drug": pdf["drug"].iloc[0], "component": range(1, kept + 1), "eigenvalue": values[:kept], "ratio": ratios[:kept],
+            "cumulative": np.cumsum(ratios)[:kept], "weight": list(weight.T), "raw": list((product @ weight).T)}])
     return fn
 
 
-def _projection_pass(drugs, eig):
-    """Per gene block: loadings of each drug's kept genes and their part of the drug's raw scores."""
-    def fn(vec_pdf: pd.DataFrame, kept_pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        if not vec_pdf.empty and not kept_pdf.empty:
-            x = np.nan_to_num(_matrix(vec_pdf))
-            pos = _rows_of(vec_pdf)
-            for drug, grp in kept_pdf.groupby("drug"):
-                if drug not in eig.value:
-                    continue
-                cols, n_train = drugs.value[drug]
-                u, s, comps = eig.value[drug]
-                rows = grp["row_ord"].to_numpy()
-                xd = x[np.ix_([pos[r] for r in rows], cols)]
-                m = xd[:, :n_train].mean(axis=1, keepdims=True)
-                xc = xd - m
-                safe = np.where(s > 0, s, 1.0)
-                load = (xc[:, :n_train] @ u) / safe
-                load[:, s <= 0] = 0.0
-                raw = xc.T @ load
-                b, kk = load.shape
-                nl = raw.shape[0]
-                parts.append(pd.DataFrame({"kind": "L", "drug": drug, "key": np.repeat(rows, kk),
-                                           "component": np.tile(comps, b), "value": load.ravel(),
-                                           "mean": np.repeat(m.ravel(), kk)}))
-                parts.append(pd.DataFrame({"kind": "S", "drug": drug, "key": np.repeat(np.arange(nl), kk),
-                                           "component": np.tile(comps, nl), "value": raw.ravel(), "mean": np.nan}))
-        if not parts:
-            return pd.DataFrame({"kind": pd.Series([], dtype="object"), "drug": pd.Series([], dtype="object"),
-                                 "key": pd.Series([], dtype="int64"), "component": pd.Series([], dtype="int32"),
-                                 "value": pd.Series([], dtype="float64"), "mean": pd.Series([], dtype="float64")})
-        out = pd.concat(parts, ignore_index=True)
-        return out.astype({"key": "int64", "component": "int32"})
-    return fn
+def _with_weights(members: DataFrame, weights: DataFrame) -> DataFrame:
+    """Adds each drug's components and their weights, in order."""
+    listed = weights.groupBy("drug").agg(F.array_sort(F.collect_list(F.struct("component", "weight"))).alias("_w"))
+    return members.join(listed, "drug").select(
+        *members.columns, F.col("_w.component").alias("components"), F.col("_w.weight").alias("weights"))
 
 
-def _eigen_of(variance: float):
-    """Sum a compound's partial Gram matrices (one per gene block) and decompose the total."""
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = int(pdf["n"].iloc[0])
-        k = np.sum(np.vstack(pdf["gram"].to_numpy()), axis=0).reshape(n, n)
-        k = (k + k.T) / 2
-        vals, vecs = np.linalg.eigh(k)
-        order = np.argsort(vals)[::-1]
-        vals = np.clip(vals[order], 0.0, None)
-        vecs = vecs[:, order]
-        total = vals.sum()
-        if total <= 0:
-            return pd.DataFrame({"drug": pd.Series([], dtype="object"), "component": pd.Series([], dtype="int32"),
-                                 "eigenvalue": pd.Series([], dtype="float64"), "ratio": pd.Series([], dtype="float64"),
-                                 "cumulative": pd.Series([], dtype="float64"), "u": pd.Series([], dtype="object")})
-        ratios = vals / total
-        kept = keep_until(ratios, variance)
-        return pd.DataFrame({
-            "drug": pdf["drug"].iloc[0],
-            "component": np.arange(1, kept + 1, dtype=np.int32),
-            "eigenvalue": vals[:kept], "ratio": ratios[:kept], "cumulative": np.cumsum(ratios)[:kept],
-            "u": [vecs[:, j] for j in range(kept)],
-        })
-    return fn
+def _block_loadings(rows: pd.DataFrame, members: pd.DataFrame) -> Iterator[tuple]:
+    for m, at, mean, x in _centred(rows, members):
+        yield m, at, mean, x[:, : m.n_train] @ np.vstack(m.weights).T
+
+
+def _peaks(rows: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """A block's largest loading of each component (the first gene row on a tie), and its share of the offset."""
+    parts = []
+    for m, at, mean, load in _block_loadings(rows, members):
+        top = np.abs(load).argmax(axis=0)
+        best = load[top, np.arange(load.shape[1])]
+        parts.append({"drug": m.drug, "component": m.components, "size": np.abs(best), "row_ord": rows["row_ord"].to_numpy()[at[top]],
+                      "loading": best, "offset": mean @ load})
+    return _frame(_PEAK_SCHEMA, parts)
+
 
+def _long_loadings(rows: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    parts = []
+    for m, at, mean, load in _block_loadings(rows, members):
+        k = load.shape[1]
+        own = rows.iloc[np.repeat(at, k)]
+        parts.append({"drug": m.drug, "row_ord": own["row_ord"].to_numpy(), "gene": own["gene"].to_numpy(), "mean": np.repeat(mean, k),
+                      "component": np.tile(m.components, len(at)), "loading": load.ravel()})
+    return _frame(_LOADING_SCHEMA, parts)
 
-def fit_drug_pca(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP,
-                 variance: float = DEFAULT_VARIANCE) -> DrugFit:
-    """Per-drug centred PCA of the train lines over the drug's kept genes, and everything derived from it.
 
-    The training matrix is packed once into gene vectors over the labelled
-    columns; gene statistics, partial Gram matrices and the projection each
-    run inside gene blocks, looping over the drugs that keep genes there, so
-    the drugs x genes x lines fan-out never becomes rows.
+def drug_loadings(fit: DrugFit, components: int | None = None) -> DataFrame:
+    """Oriented loadings of every kept gene on each drug's first `components` components (default: all)."""
+    weights = fit.weights if components is None else fit.weights.where(F.col("component") <= components)
+    return tile_apply(fit.rows, _with_weights(fit.members, weights), _long_loadings, _LOADING_SCHEMA)
+
+
+def _sample_scores(rows: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """A block's share of the scores of new samples; a NULL value makes its sample's scores NaN."""
+    if rows.empty:
+        return _frame(_SCORE_SCHEMA, [])
+    pairs = np.column_stack([np.concatenate(rows[c].to_numpy()) for c in ("uploads", "places")])
+    samples, column = np.unique(pairs, axis=0, return_inverse=True)
+    values = np.zeros((len(rows), len(samples)))
+    values[np.repeat(np.arange(len(rows)), rows["x"].map(len)), column.ravel()] = np.concatenate(rows["x"].to_numpy())
+    parts = []
+    for m, at, _, load in _block_loadings(rows, members):
+        score, k = values[at].T @ load, load.shape[1]
+        parts.append({"drug": m.drug, "component": np.tile(m.components, len(samples)), "upload_id": np.repeat(samples[:, 0], k),
+                      "col_ord": np.repeat(samples[:, 1], k), "score": score.ravel()})
+    return _frame(_SCORE_SCHEMA, parts)
+
+
+def sample_scores(fit: DrugFit, values: DataFrame) -> DataFrame:
+    """Sum of value times loading for each sample (upload_id, col_ord), drug and component.
+
+    `values` holds gene, upload_id, col_ord and x. Every gene row of that name takes the value; genes
+    that a sample lacks count as zero, and a sample without any gene of a drug has no row.
+    """
+    samples = values.select("upload_id", "col_ord").distinct().count()
+    group = F.pmod(F.xxhash64("upload_id", "col_ord"), F.lit(max(1, math.ceil(samples / SAMPLE_GROUP))))
+    packed = values.groupBy("gene", group.alias("samples")).agg(
+        F.collect_list(F.struct("upload_id", "col_ord", "x")).alias("_v")).select(
+        "gene", "samples", F.col("_v.upload_id").alias("uploads"), F.col("_v.col_ord").alias("places"), F.col("_v.x").alias("x"))
+    groups = packed.select("samples").distinct()
+    members = _with_weights(fit.members, fit.weights).crossJoin(groups)
+    shares = tile_apply(fit.rows.join(packed, "gene"), members, _sample_scores, _SCORE_SCHEMA, "samples")
+    return shares.groupBy("drug", "component", "upload_id", "col_ord").agg(F.sum("score").alias("score"))
+
+
+@dataclass
+class DrugComponents:
+    """What the components of every drug are computed from, and the components before their signs are set."""
+
+    lines: DataFrame
+    rows: DataFrame
+    members: DataFrame
+    eigen: DataFrame
+    fit: DataFrame
+
+
+def drug_components(spark: SparkSession, tables: str, drop: float, variance: float) -> DrugComponents:
+    """Centred PCA of each drug's train lines over its kept genes.
+
+    The training matrix is packed once into gene rows. Products of a drug's lines are summed over
+    blocks of genes, so that drugs x genes x lines never becomes rows; only the products of one drug,
+    lines x train lines, come together for its decomposition.
+    """
+    lines = reliable_checkpoint(_lines(split_labels(training_labels(spark, tables))).where(F.col("n_train") >= 2))
+    rows, columns = gene_rows(tpm_cells(spark, tables), lines), drug_columns(lines)
+    kept = select_genes(gene_stats(rows, columns), drop)
+    members = reliable_checkpoint(kept.groupBy("drug", F.floor(F.col("row_ord") / GENE_BLOCK).cast("int").alias("block")).agg(
+        F.array_sort(F.collect_list("row_ord")).alias("kept")).join(columns, "drug"))
+    products = tile_apply(rows, members, _products, _PRODUCT_SCHEMA)
+    total = spread(products, "drug", "strip").groupBy("drug", "strip").applyInPandas(_add_products, _PRODUCT_SCHEMA)
+    eigen = reliable_checkpoint(spread(total, "drug").groupBy("drug").applyInPandas(_decompose(variance), _EIGEN_SCHEMA))
+    sizes = members.groupBy("drug").agg(
+        F.first("n_train").cast("bigint").alias("n_train"), F.sum(F.size("kept")).cast("bigint").alias("n_genes"))
+    fit = eigen.join(sizes, "drug").select(
+        "drug", "component", (F.col("eigenvalue") / (F.col("n_train") - 1)).alias("variance"), "ratio", "cumulative", "n_train", "n_genes")
+    return DrugComponents(lines, rows, members, eigen, fit)
+
+
+def fit_drug_pca(spark: SparkSession, tables: str, drop: float = DEFAULT_DROP, variance: float = DEFAULT_VARIANCE) -> DrugFit:
+    """Every drug's components with their signs set, and the standardised scores of its labelled lines.
+
+    A component's sign makes its largest loading positive. Each block of genes offers its largest
+    one, so loadings are not stored.
     """
-    cells = tpm_cells(spark, tables)
-    labels = training_labels(spark, tables)
-    # Per-compound line and gene lists are small and reused; cached, they recompute if lost.
-    lines = _lines(split_labels(labels)).where(F.col("n_train") >= 2).cache()
-    layout = column_layout(spark, lines)
-    vectors = gene_vectors(cells, layout)
-    genes = select_genes(block_gene_stats(vectors, layout), drop).cache()
-    kept = spread(genes.select("drug", "row_ord").join(vectors.select("row_ord", "block"), "row_ord"),
-                  "block", partitions=layout.n_blocks)
-    blocks = spread(vectors.select("block", "row_ord", "vec"), "block", partitions=layout.n_blocks)
-
-    gram = blocks.groupBy("block").cogroup(kept.groupBy("block")).applyInPandas(
-        _gram_pass(layout.drugs), _GRAM_SCHEMA)
-    eig = spread(gram, "drug").groupBy("drug").applyInPandas(_eigen_of(variance), _EIGEN_SCHEMA).cache()
-
-    sizes = lines.groupBy("drug").agg(F.first("n_train").cast("bigint").alias("n_train"))
-    n_genes = genes.groupBy("drug").agg(F.count(F.lit(1)).alias("n_genes"))
-    fit = eig.join(sizes, "drug").join(n_genes, "drug").select(
-        "drug", "component", (F.col("eigenvalue") / (F.col("n_train") - 1)).alias("variance"),
-        "ratio", "cumulative", "n_train", "n_genes",
-    )
-
-    # Eigenvectors are bounded by drugs x train lines x components; they travel to the tasks in
-    # broadcast chunks of at most MAX_EIGEN_DOUBLES, one projection pass per chunk.
-    chunks, current, size = [], {}, 0
-    for r in eig.select("drug", "component", "eigenvalue", "u").collect():
-        current.setdefault(r["drug"], []).append(r)
-        size += len(r["u"])
-        if size >= MAX_EIGEN_DOUBLES:
-            chunks.append(current)
-            current, size = {}, 0
-    if current:
-        chunks.append(current)
-    pass2 = None
-    shipped = []
-    for chunk in chunks:
-        packed = {}
-        for drug, rows in chunk.items():
-            rows = sorted(rows, key=lambda r: r["component"])
-            packed[drug] = (np.column_stack([np.asarray(r["u"]) for r in rows]),
-                            np.sqrt(np.array([r["eigenvalue"] for r in rows])),
-                            np.array([r["component"] for r in rows], dtype=np.int32))
-        shipped.append(spark.sparkContext.broadcast(packed))
-        part = blocks.groupBy("block").cogroup(kept.groupBy("block")).applyInPandas(
-            _projection_pass(layout.drugs, shipped[-1]), _PASS2_SCHEMA)
-        pass2 = part if pass2 is None else pass2.unionByName(part)
-    if pass2 is None:
-        pass2 = spark.createDataFrame([], _PASS2_SCHEMA)
-    pass2 = pass2.cache()
-
-    raw_load = pass2.where(F.col("kind") == "L").select(
-        "drug", F.col("key").alias("row_ord"), "component", F.col("value").alias("loading"), "mean")
-    signs = raw_load.groupBy("drug", "component").agg(
-        F.min(F.struct((-F.abs("loading")).alias("m"), F.col("row_ord"), F.col("loading"))).alias("_b")
-    ).select("drug", "component", F.when(F.col("_b.loading") < 0, F.lit(-1.0)).otherwise(F.lit(1.0)).alias("sign"))
-    loadings = raw_load.join(signs, ["drug", "component"]).join(genes.select("drug", "row_ord", "gene"),
-                                                                ["drug", "row_ord"]).select(
-        "drug", "row_ord", "gene", "mean", "component", (F.col("loading") * F.col("sign")).alias("loading"))
-
-    raw = pass2.where(F.col("kind") == "S").groupBy("drug", F.col("key").cast("int").alias("idx"), "component") \
-        .agg(F.sum("value").alias("raw")).join(signs, ["drug", "component"]) \
-        .select("drug", "idx", "component", (F.col("raw") * F.col("sign")).alias("raw"))
-    scored = raw.join(lines.select("drug", "idx", "cell_line", "side", "label"), ["drug", "idx"])
-    stats = scored.where(F.col("side") == "train").groupBy("drug", "component").agg(
-        F.avg("raw").alias("raw_mean"), F.stddev_pop("raw").alias("raw_std"))
+    c = drug_components(spark, tables, drop, variance)
+    peaks = tile_apply(c.rows, _with_weights(c.members, c.eigen), _peaks, _PEAK_SCHEMA)
+    first = F.min(F.struct((-F.col("size")).alias("m"), "row_ord", "loading"))
+    signs = reliable_checkpoint(peaks.groupBy("drug", "component").agg(first.alias("_b"), F.sum("offset").alias("offset")).select(
+        "drug", "component", F.when(F.col("_b.loading") < 0, F.lit(-1.0)).otherwise(F.lit(1.0)).alias("sign"), "offset"))
+    oriented = c.eigen.join(signs, ["drug", "component"])
+    weights = oriented.select("drug", "component", F.transform("weight", lambda w: w * F.col("sign")).alias("weight"))
+
+    raw = oriented.select("drug", "component", "sign", F.posexplode("raw").alias("idx", "_r"))
+    scored = raw.withColumn("raw", F.col("_r") * F.col("sign")).join(
+        c.lines.select("drug", "idx", "cell_line", "side", "label"), ["drug", "idx"])
+    stats = reliable_checkpoint(scored.where(F.col("side") == "train").groupBy("drug", "component").agg(
+        F.avg("raw").alias("raw_mean"), F.stddev_pop("raw").alias("raw_std")).join(
+        signs, ["drug", "component"]).select("drug", "component", "raw_mean", "raw_std", (F.col("offset") * F.col("sign")).alias("offset")))
     sd = F.when(F.col("raw_std") > 0, F.col("raw_std")).otherwise(F.lit(1.0))
     scores = scored.join(stats, ["drug", "component"]).select(
-        "drug", "cell_line", "side", "label", "component", "raw",
-        ((F.col("raw") - F.col("raw_mean")) / sd).alias("z"))
-    # The outputs are written to the checkpoint folder; the caches and broadcasts they were
-    # built from are then released, so a long session does not accumulate them.
-    out = DrugFit(lines=lines, fit=reliable_checkpoint(fit), loadings=reliable_checkpoint(loadings),
-                  scores=reliable_checkpoint(scores), score_stats=reliable_checkpoint(stats))
-    for cached in (genes, eig, pass2):
-        cached.unpersist()
-    for b in shipped:
-        b.unpersist()
-    return out
+        "drug", "cell_line", "side", "label", "component", "raw", ((F.col("raw") - F.col("raw_mean")) / sd).alias("z"))
+    return DrugFit(lines=c.lines, fit=c.fit, scores=reliable_checkpoint(scores), score_stats=stats,
+                   rows=c.rows, members=c.members, weights=weights)
 
 
 def drug_pca_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Per compound, the kept principal components of its train lines (up to 90% of variance)."""
-    return fit_drug_pca(spark, tables).fit
+    return drug_components(spark, tables, DEFAULT_DROP, DEFAULT_VARIANCE).fit
 
 
 def top_loading_genes(fit: DrugFit, k: int = 20) -> DataFrame:
-    pc1 = fit.loadings.where(F.col("component") == 1)
+    """Per drug, the k genes with the largest signed loading on its first component."""
     order = Window.partitionBy("drug").orderBy(F.desc("loading"), "gene", "row_ord")
-    return pc1.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k) \
+    return drug_loadings(fit, 1).withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k) \
         .select("drug", "rank", "row_ord", "gene", "loading")
 
 

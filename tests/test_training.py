@@ -28,6 +28,8 @@ def test_gene_selection_rule(spark):
     assert T.select_genes(stats, 0.2).count() == 5
     assert T.select_genes(stats, 0.0).count() == 7
     assert T.select_genes(stats, 1.0).count() == 7
+    ten = stats.unionByName(stats.where("row_ord <= 3").withColumn("row_ord", F.col("row_ord") + 7))
+    assert T.select_genes(ten, 0.9).count() == 1
 
 
 @pytest.fixture(scope="module")
