@@ -108,7 +108,8 @@ def revealing_terms(near: DataFrame, texts: DataFrame, scratch: Scratch) -> Data
     pairs = scratch.save("pairs", pairs)
     terms = scratch.save("terms", pairs.select("term").distinct())
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
-    used = scratch.save("used", texts.select(F.explode(words).alias("term")).join(terms, "term").groupBy("term").count()) \
+    # Counted before the join, which then has one row a term however many texts use it.
+    used = scratch.save("used", texts.select(F.explode(words).alias("term")).groupBy("term").count().join(terms, "term")) \
         if terms.take(1) else terms.withColumn("count", F.lit(1))
     total = texts.count()
     share = lambda c: F.greatest(F.lit(1.0), F.lit(float(total)) / c)
