@@ -23,8 +23,6 @@ from pharmaspark.llm.scratch import Scratch
 from pharmaspark.llm.words import Words, byte_table, slices
 from pharmaspark.sources.tables import table
 
-#: Words are counted under this many hash values, which bounds the model's size on any corpus.
-WORD_BITS = 20
 DISCOUNT = 3.0
 DISCOUNT_DEVIATIONS = 2.0
 #: Weight of the shared backoff model against a class's own counts.
@@ -32,15 +30,17 @@ BACKOFF = 10.0
 LEVELS = 2000
 #: Up to this many labels (about 16 MB) go to the texts; beyond it, texts and labels meet in a shuffle.
 BROADCAST_LABELS = 1_000_000
+#: Up to this many words of evidence (about 32 MB) go to the texts; beyond it, the texts' words are joined with them.
+BROADCAST_WORDS = 2_000_000
 
 _BYTES = byte_table(b"!\"#$%&()*+,-./0123456789:;<=>?@[\\]^_`{|}~", lower=True)
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratio of each word, and the curve from a text's mean ratio to a probability."""
+    """Log-likelihood ratio of each word that is evidence, and the curve from a text's mean ratio to a probability."""
 
-    ratios: np.ndarray
+    evidence: DataFrame
     intercept: float = 0.0
     slope: float = 1.0
 
@@ -48,49 +48,84 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(F.lit(self.intercept) + F.lit(self.slope) * ratio)))
 
 
-def _numbers(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+def _different(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's different words, by text: the text's row number, the word's hash, and how often it occurs."""
+    text, word = words.text_of_word(), words.hashes.view(np.int64)
+    order = np.lexsort((word, text))
+    text, word = text[order], word[order]
+    new = np.ones(len(word), bool)
+    new[1:] = (text[1:] != text[:-1]) | (word[1:] != word[:-1])
+    first = np.flatnonzero(new)
+    return text[first], word[first], np.diff(np.r_[first, len(word)])
 
 
 def _text_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and ordinary texts each word occurs."""
-    count = np.zeros((2, 1 << WORD_BITS), np.int32)
     for batch in slices(batches, "text"):
-        words = Words(batch.column("text"), _BYTES)
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
-        once = np.unique(words.text_of_word() << WORD_BITS | _numbers(words))
-        np.add.at(count, (toxic[once >> WORD_BITS], once & ((1 << WORD_BITS) - 1)), 1)
-    seen = np.flatnonzero(count.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *map(pa.array, count[:, seen])], names=["word", "ordinary", "toxic"])
-
-
-def word_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """log P(word | toxic) - log P(word | ordinary) from the two classes' text counts."""
-    shared = ordinary + toxic
-    total, toxic_total, ordinary_total = shared.sum(), toxic.sum(), ordinary.sum()
-    if not toxic_total or not ordinary_total:
-        return np.zeros(len(shared), np.float32)
-    expected = shared * toxic_total / total
-    excess = toxic - expected
-    spread = np.sqrt(np.minimum(expected, shared - expected))
-    kept = np.sign(excess) * np.maximum(np.abs(excess) - DISCOUNT - DISCOUNT_DEVIATIONS * spread, 0)
-    backoff = np.maximum(shared, 1) / total
-    return np.log(((expected + kept) / toxic_total + BACKOFF * backoff)
-                  / ((shared - expected - kept) / ordinary_total + BACKOFF * backoff)).astype(np.float32)
-
-
-def mean_ratios(docs: DataFrame, ratios: np.ndarray, id: str, text: str) -> DataFrame:
+        text, word, _ = _different(Words(batch.column("text"), _BYTES))
+        label = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
+        word, place = np.unique(word, return_inverse=True)
+        toxic = np.bincount(place, label[text], len(word)).astype(np.int64)
+        ordinary = np.bincount(place, minlength=len(word)) - toxic
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (word, ordinary, toxic))], names=["word", "ordinary", "toxic"])
+
+
+def word_evidence(counts: DataFrame) -> DataFrame:
+    """(word, ratio): log P(word | toxic) - log P(word | ordinary) from the classes' text counts, where it is not zero."""
+    totals = counts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).first()
+    if not totals.ordinary or not totals.toxic:
+        return counts.select("word", F.lit(0.0).alias("ratio")).where("false")
+    total = float(totals.ordinary + totals.toxic)
+    shared = F.col("ordinary") + F.col("toxic")
+    expected = shared * F.lit(totals.toxic / total)
+    excess = F.col("toxic") - expected
+    spread = F.sqrt(F.least(expected, shared - expected))
+    kept = F.signum(excess) * F.greatest(F.abs(excess) - DISCOUNT - DISCOUNT_DEVIATIONS * spread, F.lit(0.0))
+    backoff = BACKOFF * shared / total
+    ratio = F.log(((expected + kept) / totals.toxic + backoff) / ((shared - expected - kept) / totals.ordinary + backoff))
+    return counts.where(kept != 0).select("word", ratio.alias("ratio"))
+
+
+def _joined_ratios(rows: DataFrame, evidence: DataFrame, scratch: Scratch) -> DataFrame:
+    """`mean_ratios` by a join of the texts' words with the evidence, for evidence of any size."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = Words(batch.column("text"), _BYTES)
+            text, word, times = _different(words)
+            ends = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
+            uses = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(word), pa.array(times)], ["word", "times"]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("key"), pa.array(np.diff(words.first)), uses], names=["row", "key", "size", "uses"])
+
+    # Ids may repeat or be null, so every text has a written number of its own.
+    texts = scratch.save("texts", rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        run, f"row long, key {rows.schema['key'].dataType.simpleString()}, size long, uses array<struct<word: long, times: long>>"))
+    sums = texts.select("row", F.inline("uses")).join(evidence, "word").groupBy("row").agg(F.sum(F.col("times") * F.col("ratio")).alias("total"))
+    return texts.select("row", "key", "size").join(sums, "row", "left").select(
+        "key", F.coalesce(F.col("total") / F.col("size"), F.lit(0.0)).alias("ratio"))
+
+
+def mean_ratios(docs: DataFrame, evidence: DataFrame, scratch: Scratch, id: str, text: str) -> DataFrame:
     """(key, ratio): the mean word ratio of every text, 0 for a text without words."""
+    rows = docs.select(F.col(id).alias("key"), F.col(text).cast("string").alias("text"))
+    if evidence.count() > BROADCAST_WORDS:
+        return _joined_ratios(rows, evidence, scratch)
+    found = evidence.toArrow().sort_by("word")
+    # The last entry is found by words that are greater than all others.
+    known = np.r_[found["word"].to_numpy(), np.iinfo(np.int64).max]
+    ratios = np.r_[found["ratio"].to_numpy(), 0.0]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = Words(batch.column("text"), _BYTES)
-            total = np.r_[0.0, np.cumsum(ratios[_numbers(words)], dtype=np.float64)]
+            word = words.hashes.view(np.int64)
+            place = np.searchsorted(known, word)
+            total = np.r_[0.0, np.cumsum(np.where(known[place] == word, ratios[place], 0.0))]
             size = np.diff(words.first)
             mean = (total[words.first[1:]] - total[words.first[:-1]]) / np.maximum(size, 1)
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(mean)], names=["key", "ratio"])
 
-    rows = docs.select(F.col(id).alias("key"), F.col(text).cast("string").alias("text"))
     return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, ratio double")
 
 
@@ -123,12 +158,11 @@ def fit_toxicity(
     if marks.count() <= BROADCAST_LABELS:
         marks = F.broadcast(marks)
     counted = F.pmod(F.xxhash64("key"), F.lit(4)) > 0
-    found = texts.where(counted & F.col("text").isNotNull()).join(marks.where(counted), "key").select("text", "toxic").mapInArrow(
-        _text_counts, "word int, ordinary int, toxic int").groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
-    count = np.zeros((2, 1 << WORD_BITS))
-    count[:, found["word"]] = found["ordinary"], found["toxic"]
-    model = ToxicityModel(word_ratios(*count))
-    ratios = scratch.save("ratios", mean_ratios(docs, model.ratios, id, text))
+    counts = scratch.save("counts", texts.where(counted & F.col("text").isNotNull()).join(marks.where(counted), "key").select("text", "toxic").mapInArrow(
+        _text_counts, "word long, ordinary long, toxic long").groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    model = ToxicityModel(scratch.save("evidence", word_evidence(counts)))
+    ratios = scratch.save("ratios", mean_ratios(docs, model.evidence, scratch, id, text))
+    scratch.drop("counts", "texts")
     level = F.round(F.col("ratio") * LEVELS) / LEVELS
     curve = ratios.join(marks.where(~counted), "key").groupBy(level.alias("x")).agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toPandas().astype(float)

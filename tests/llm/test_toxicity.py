@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from pharmaspark.llm import toxicity
 from pharmaspark.llm.toxicity import score_toxicity
 from tests.llm.texts import frame
 
@@ -31,3 +32,17 @@ def test_without_labels_or_rows(spark):
     some = score_toxicity(frame(spark, [(1, "a", None, None, None), (2, "b c", None, None, None)]), none)
     assert some.select(F.count_distinct("score")).first()[0] == 1
     assert score_toxicity(frame(spark, []), none).count() == 0
+
+
+def test_each_word_has_its_own_evidence(spark, monkeypatch):
+    """'riaawo' and 'vile' share the first 20 bits of their hashes."""
+    rows = [(i, f"some plain words {'vile' if i % 2 else 'kind'} here", None, None, None) for i in range(200)]
+    rows += [(1000, "riaawo riaawo", None, None, None), (1001, "unseen unseen", None, None, None), (None, "vile", None, None, None),
+             (1002, "vile vile plain", None, None, None), (1002, "", None, None, None)]
+    marked = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    scores = lambda: sorted((r.doc_id or -1, round(r.score, 9)) for r in score_toxicity(frame(spark, rows), marked).collect())
+    sent = scores()
+    got = dict(sent)
+    assert got[1000] == got[1001] < 0.5 < got[-1]
+    monkeypatch.setattr(toxicity, "BROADCAST_WORDS", 0)
+    assert scores() == sent
