@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by their
 form. They are the protected entities. A term that the corpus shows again and again
 beside one entity, and hardly anywhere else, reveals that entity even when it is
-removed. How much it reveals is the share of the entity's information content that
+removed, wherever the term stands. How much it reveals is the share of the entity's information content that
 the term carries: pointwise mutual information over the entity's own surprisal.
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -28,6 +30,8 @@ DISCLOSURE = 0.8
 #: ... and was seen beside it in at least this many different passages.
 PASSAGES = 3
 NEARBY = 80
+#: Up to this many terms go to the texts; beyond it, the texts' words are joined with them.
+BROADCAST_TERMS = 1_000_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -71,31 +75,83 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Base spans of each text, and every term near an entity with its place."""
-    near_type = pa.list_(pa.struct({"entity": pa.int64(), "passage": pa.int64(), "term": pa.string(), "span": pa.string()}))
+def _words(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """The words of a text that do not touch its spans, in order."""
+    taken, n, end = sorted((a, b) for _, a, b in spans), 0, 0
+    for m in _TERM.finditer(text):
+        while n < len(taken) and taken[n][0] < m.end():
+            end = max(end, taken[n][1])
+            n += 1
+        if end <= m.start():
+            yield m
+
+
+def _terms(text: str, spans: list[tuple[int, int, int]]) -> set[str]:
+    """The different terms of a text outside its spans."""
+    return {w.lower() for w in set(m[0] for m in _words(text, spans))} if spans else {w.lower() for w in set(_TERM.findall(text))}
+
+
+def _nearby(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every term whose whole word stands near an entity, with the entity and the passage."""
     number = lambda s: xxhash.xxh64_intdigest(s.encode()) - (1 << 63)
     for batch in slices(batches, "text"):
-        counts, joined, near = [], [], []
+        near = []
         for text in batch.column("text"):
             text = text.as_py() or ""
-            spans = personal_spans(text)
-            kinds = [kind for kind, _, _ in spans]
-            counts.append([kinds.count(k) for k in range(4)])
-            joined.append(",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans))
-            taken, terms = sorted((a, b) for _, a, b in spans), []
+            if not (spans := personal_spans(text)):
+                continue
+            words = [*_words(text, spans)]
+            starts, ends = [m.start() for m in words], [m.end() for m in words]
             for kind, a, b in spans:
-                low, high = max(0, a - NEARBY), b + NEARBY
-                entity = number(f"{KINDS[kind]}:{text[a:b]}")
-                words = [m for m in _TERM.finditer(text, low, high)
-                         if not any(x < m.end() and m.start() < y for x, y in taken if x < high and y > low)]
-                passage = number(" ".join(m[0] for m in words))
-                terms += [{"entity": entity, "passage": passage, "term": m[0].lower(), "span": f"term:{m.start()}:{m.end()}"} for m in words]
-            near.append(terms)
+                beside = [m[0].lower() for m in words[bisect_left(starts, a - NEARBY) : bisect_left(ends, b + NEARBY + 1)]]
+                entity, passage = number(f"{KINDS[kind]}:{text[a:b]}"), number(" ".join(beside))
+                near += [(entity, passage, term) for term in set(beside)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), *(pa.array([c[k] for c in counts], pa.int64()) for k in range(4)),
-             pa.array([hashlib.sha256(s.encode()).hexdigest() for s in joined]), pa.array(joined), pa.array(near, near_type)],
-            names=["key", *(f"n_{k}" for k in KINDS), "base_sha256", "spans", "near"])
+            [pa.array([n[i] for n in near], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.string()))], names=["entity", "passage", "term"])
+
+
+def _few(terms: DataFrame) -> frozenset[str] | None:
+    """The terms, if they are few enough to go to every text."""
+    return frozenset(terms.toArrow()["term"].to_pylist()) if terms.count() <= BROADCAST_TERMS else None
+
+
+def _uses(known: frozenset[str] | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many texts use each term of `known`, or each term at all."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            count: Counter = Counter()
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                terms = _terms(text, personal_spans(text))
+                count.update(terms if known is None else terms & known)
+            yield pa.RecordBatch.from_arrays([pa.array(list(count), pa.string()), pa.array(list(count.values()), pa.int64())], names=["term", "count"])
+
+    return run
+
+
+def _scan(known: frozenset[str] | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Base spans of each text, and the places of its terms of `known`, or of all its terms."""
+    places = pa.list_(pa.struct({"term": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            counts, joined, terms = [], [], []
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                spans = personal_spans(text)
+                kinds = [kind for kind, _, _ in spans]
+                counts.append([kinds.count(k) for k in range(4)])
+                joined.append(",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans))
+                some = known is None or known and not known.isdisjoint(_terms(text, spans))
+                terms.append([{"term": term, "start": m.start(), "end": m.end()} for m in _words(text, spans)
+                              if (term := m[0].lower()) and (known is None or term in known)] if some else [])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("key"), *(pa.array([c[k] for c in counts], pa.int64()) for k in range(4)),
+                 pa.array([hashlib.sha256(s.encode()).hexdigest() for s in joined]), pa.array(joined), pa.array(terms, places)],
+                names=["row", "key", *(f"n_{k}" for k in KINDS), "base_sha256", "spans", "terms"])
+
+    return run
 
 
 def revealing_terms(near: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -107,10 +163,9 @@ def revealing_terms(near: DataFrame, texts: DataFrame, scratch: Scratch) -> Data
     pairs = near.groupBy("entity", "term").agg(F.count_distinct("passage").alias("both")).where(F.col("both") >= PASSAGES)
     pairs = scratch.save("pairs", pairs)
     terms = scratch.save("terms", pairs.select("term").distinct())
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
     # Counted before the join, which then has one row a term however many texts use it.
-    used = scratch.save("used", texts.select(F.explode(words).alias("term")).groupBy("term").count().join(terms, "term")) \
-        if terms.take(1) else terms.withColumn("count", F.lit(1))
+    used = scratch.save("used", texts.mapInArrow(_uses(_few(terms)), "term string, count long").groupBy("term").agg(
+        F.sum("count").alias("count")).join(terms, "term")) if terms.take(1) else terms.withColumn("count", F.lit(1))
     total = texts.count()
     share = lambda c: F.greatest(F.lit(1.0), F.lit(float(total)) / c)
     entity = pairs.groupBy("entity").agg(F.max("both").alias("seen"))
@@ -127,24 +182,28 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text")
 
     Returns one row per input row: the id, n_email, n_ip, n_card, n_phone, base_sha256
     (of the spans found by form) and spans: `kind:start:end` joined by commas, in code
-    points with an exclusive end, by kind and then start. Terms that reveal an entity follow as
-    kind `term`. A null text counts as empty. Other columns are ignored. Ids should be
-    unique: rows that share an id share their terms, and a row with a null id has none.
+    points with an exclusive end, by kind and then start. Every place of a term that reveals
+    an entity follows as kind `term`, also in texts without the entity. A null text
+    counts as empty. Other columns are ignored; ids may repeat or be null.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(id).alias("key"), F.col(text).cast("string").alias("text"))
-    key = texts.schema["key"].dataType.simpleString()
-    found = scratch.save("found", texts.mapInArrow(_scan, (
-        f"key {key}, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, "
-        "near array<struct<entity: long, passage: long, term: string, span: string>>")))
-    near = found.select("key", F.inline("near"))
-    reveal = scratch.save("reveal", revealing_terms(near, texts, scratch))
-    place = F.split("span", ":")[1].cast("long")
-    added = near.join(reveal, ["entity", "term"]).groupBy("key").agg(
-        F.array_sort(F.collect_set(F.struct(place.alias("start"), "span")))["span"].alias("added"))
-    return found.drop("near").join(scratch.save("added", added), "key", "left").select(
+    near = scratch.save("near", texts.select("text").mapInArrow(_nearby, "entity long, passage long, term string"))
+    reveal = scratch.save("reveal", revealing_terms(near, texts.select("text"), scratch).select("term").distinct())
+    scratch.drop("near", "pairs", "terms", "used")
+    known = _few(reveal)
+    found = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_scan(known), (
+        f"row long, key {texts.schema['key'].dataType.simpleString()}, n_email long, n_ip long, n_card long, n_phone long, "
+        "base_sha256 string, spans string, terms array<struct<term: string, start: long, end: long>>"))
+    if known is None:
+        found = scratch.save("found", found)
+        places = found.select("row", F.inline("terms")).join(reveal, "term").groupBy("row").agg(
+            F.array_sort(F.collect_list(F.struct("start", "end"))).alias("terms"))
+        found = found.drop("terms").join(places, "row", "left")
+    added = F.transform("terms", lambda t: F.concat_ws(":", F.lit("term"), t["start"], t["end"]))
+    return found.select(
         F.col("key").alias(id), "n_email", "n_ip", "n_card", "n_phone", "base_sha256",
-        F.concat_ws(",", F.when(F.col("spans") != "", F.col("spans")), F.array_join("added", ",")).alias("spans"))
+        F.concat_ws(",", F.when(F.col("spans") != "", F.col("spans")), added).alias("spans"))
 
 
 def sanitise(text: str, spans: str) -> str:

@@ -1,6 +1,7 @@
 import hashlib
 import re
 
+from pharmaspark.llm import personal_data
 from pharmaspark.llm.personal_data import find_personal_data, personal_spans, sanitise
 from tests.llm.texts import frame
 
@@ -54,3 +55,18 @@ def test_a_name_that_gives_an_address_away_is_found(spark):
         assert "Zebulon" not in hidden and "zeb@" not in hidden
         assert "yesterday" in hidden and names[i] in hidden
     assert all(got[i] == "" for i, *_ in rows[5:])
+
+
+def test_a_revealing_name_is_found_wherever_it_stands(spark, monkeypatch):
+    far = "and so on " * 30
+    rows = [(i, f"note {i} {'abcde'[i] * 4} by Zebulon at zeb@mail.example {far} Zebulon", None, None, None) for i in range(5)]
+    rows += [(None, f"zebulon came {far}", None, None, None), (7, "Zebulons came", None, None, None), (7, "ZEBULON", None, None, None)]
+    rows += [(10 + i, f"note by someone at home {far}", None, None, None) for i in range(60)]
+    found = lambda: sorted((-1 if r.doc_id is None else r.doc_id, r.spans) for r in find_personal_data(frame(spark, rows)).collect())
+    sent = found()
+    for i, text, *_ in rows[:5]:
+        assert "Zebulon" not in sanitise(text, dict(sent)[i])
+    assert sent[0] == (-1, "term:0:7") and [s for i, s in sent if i == 7] == ["", "term:0:7"]
+    assert all(s == "" for i, s in sent if i >= 10)
+    monkeypatch.setattr(personal_data, "BROADCAST_TERMS", 0)
+    assert found() == sent
