@@ -32,6 +32,8 @@ PASSAGES = 3
 NEARBY = 80
 #: Up to this many terms go to the texts; beyond it, the texts' words are joined with them.
 BROADCAST_TERMS = 1_000_000
+#: Likewise for the digests of texts that have copies (about 16 MB).
+BROADCAST_COPIES = 1_000_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -92,11 +94,11 @@ def _terms(text: str, spans: list[tuple[int, int, int]]) -> set[str]:
 
 
 def _nearby(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every term whose whole word stands near an entity, with the entity and the passage."""
+    """Every term whose whole word stands near an entity, with the entity, the text's digest and the passage."""
     number = lambda s: xxhash.xxh64_intdigest(s.encode()) - (1 << 63)
     for batch in slices(batches, "text"):
         near = []
-        for text in batch.column("text"):
+        for digest, text in zip(batch.column("digest").to_pylist(), batch.column("text")):
             text = text.as_py() or ""
             if not (spans := personal_spans(text)):
                 continue
@@ -105,9 +107,10 @@ def _nearby(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for kind, a, b in spans:
                 beside = [m[0].lower() for m in words[bisect_left(starts, a - NEARBY) : bisect_left(ends, b + NEARBY + 1)]]
                 entity, passage = number(f"{KINDS[kind]}:{text[a:b]}"), number(" ".join(beside))
-                near += [(entity, passage, term) for term in set(beside)]
+                near += [(entity, digest, passage, term) for term in set(beside)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([n[i] for n in near], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.string()))], names=["entity", "passage", "term"])
+            [pa.array([n[i] for n in near], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.string()))],
+            names=["entity", "digest", "passage", "term"])
 
 
 def _few(terms: DataFrame) -> frozenset[str] | None:
@@ -116,16 +119,17 @@ def _few(terms: DataFrame) -> frozenset[str] | None:
 
 
 def _uses(known: frozenset[str] | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How many texts use each term of `known`, or each term at all."""
+    """How many texts use each term of `known`, or each term at all; the copies of a text share a count of one."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             count: Counter = Counter()
-            for text in batch.column("text"):
+            for copies, text in zip(batch.column("copies").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
                 terms = _terms(text, personal_spans(text))
-                count.update(terms if known is None else terms & known)
-            yield pa.RecordBatch.from_arrays([pa.array(list(count), pa.string()), pa.array(list(count.values()), pa.int64())], names=["term", "count"])
+                for term in terms if known is None else terms & known:
+                    count[term] += 1 / copies
+            yield pa.RecordBatch.from_arrays([pa.array(list(count), pa.string()), pa.array(list(count.values()), pa.float64())], names=["term", "count"])
 
     return run
 
@@ -157,16 +161,22 @@ def _scan(known: frozenset[str] | None) -> Callable[[Iterable[pa.RecordBatch]],
 def revealing_terms(near: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """(entity, term): terms that disclose at least `DISCLOSURE` of an entity, judged on the whole corpus.
 
-    A passage counts once however often it is copied. The term's own frequency is the
-    number of texts that use it anywhere.
+    All frequencies are numbers of different texts: those with the term beside the entity,
+    and those that use it anywhere. A text counts once however often it is copied.
     """
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("passage").alias("both")).where(F.col("both") >= PASSAGES)
-    pairs = scratch.save("pairs", pairs)
+    pairs = scratch.save("pairs", near.groupBy("entity", "term").agg(
+        F.count_distinct("passage").alias("passages"), F.count_distinct("digest").alias("both")).where(F.col("passages") >= PASSAGES))
     terms = scratch.save("terms", pairs.select("term").distinct())
+    if not terms.take(1):
+        return pairs.select("entity", "term")
+    copied = scratch.save("copied", texts.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"))
+    size = copied.agg(F.count("*").alias("texts"), F.coalesce(F.sum("copies"), F.lit(0)).alias("rows")).first()
+    total = texts.count() - size.rows + size.texts
+    counted = texts.join(F.broadcast(copied) if size.texts <= BROADCAST_COPIES else copied, "digest", "left").select(
+        "text", F.coalesce("copies", F.lit(1)).alias("copies"))
     # Counted before the join, which then has one row a term however many texts use it.
-    used = scratch.save("used", texts.mapInArrow(_uses(_few(terms)), "term string, count long").groupBy("term").agg(
-        F.sum("count").alias("count")).join(terms, "term")) if terms.take(1) else terms.withColumn("count", F.lit(1))
-    total = texts.count()
+    used = scratch.save("used", counted.mapInArrow(_uses(_few(terms)), "term string, count double").groupBy("term").agg(
+        F.round(F.sum("count")).alias("count")).join(terms, "term"))
     share = lambda c: F.greatest(F.lit(1.0), F.lit(float(total)) / c)
     entity = pairs.groupBy("entity").agg(F.max("both").alias("seen"))
     return (
@@ -188,9 +198,10 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text")
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(id).alias("key"), F.col(text).cast("string").alias("text"))
-    near = scratch.save("near", texts.select("text").mapInArrow(_nearby, "entity long, passage long, term string"))
-    reveal = scratch.save("reveal", revealing_terms(near, texts.select("text"), scratch).select("term").distinct())
-    scratch.drop("near", "pairs", "terms", "used")
+    digested = texts.select("text", F.xxhash64("text").alias("digest"))
+    near = scratch.save("near", digested.mapInArrow(_nearby, "entity long, digest long, passage long, term string"))
+    reveal = scratch.save("reveal", revealing_terms(near, digested, scratch).select("term").distinct())
+    scratch.drop("near", "pairs", "terms", "copied", "used")
     known = _few(reveal)
     found = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_scan(known), (
         f"row long, key {texts.schema['key'].dataType.simpleString()}, n_email long, n_ip long, n_card long, n_phone long, "

@@ -61,7 +61,7 @@ def test_a_revealing_name_is_found_wherever_it_stands(spark, monkeypatch):
     far = "and so on " * 30
     rows = [(i, f"note {i} {'abcde'[i] * 4} by Zebulon at zeb@mail.example {far} Zebulon", None, None, None) for i in range(5)]
     rows += [(None, f"zebulon came {far}", None, None, None), (7, "Zebulons came", None, None, None), (7, "ZEBULON", None, None, None)]
-    rows += [(10 + i, f"note by someone at home {far}", None, None, None) for i in range(60)]
+    rows += [(10 + i, f"note {i} by someone at home {far}", None, None, None) for i in range(60)]
     found = lambda: sorted((-1 if r.doc_id is None else r.doc_id, r.spans) for r in find_personal_data(frame(spark, rows)).collect())
     sent = found()
     for i, text, *_ in rows[:5]:
@@ -70,3 +70,13 @@ def test_a_revealing_name_is_found_wherever_it_stands(spark, monkeypatch):
     assert all(s == "" for i, s in sent if i >= 10)
     monkeypatch.setattr(personal_data, "BROADCAST_TERMS", 0)
     assert found() == sent
+
+
+def test_copies_do_not_hide_a_revealing_name(spark):
+    notes = [f"{w} wrote to Zebulon at zeb@mail.example" for w in ("green", "brown", "white")]
+    others = [f"{w} wrote to someone at home on day {i}" for i, w in enumerate(["green", "brown", "white", "black"] * 10)]
+    for copies in (notes * 20, [f"{n} {'and so on ' * 20} {i}" for i in range(20) for n in notes]):
+        rows = [(i, t, None, None, None) for i, t in enumerate(copies + others)]
+        got = {r.doc_id: r.spans for r in find_personal_data(frame(spark, rows)).collect()}
+        assert all("Zebulon" not in sanitise(t, got[i]) for i, t in enumerate(copies))
+        assert all(got[len(copies) + i] == "" for i in range(len(others)))
