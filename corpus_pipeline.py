@@ -7,6 +7,7 @@ before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pharmaspark.llm.benchmark_overlap import find_benchmark_items
 from pharmaspark.llm.exact_duplicates import group_exact_duplicates
@@ -18,13 +19,13 @@ from pharmaspark.llm.toxicity import score_toxicity
 from pharmaspark.sources.tables import table
 
 
-def without(docs: DataFrame, rejected: DataFrame, stage: str) -> DataFrame:
-    """`docs` less the rows whose doc_id is in `rejected`. Rows with a null id stay.
+def without(docs: DataFrame, rejected: DataFrame, stage: str, id: str = "doc_id") -> DataFrame:
+    """`docs` less the rows whose id is in `rejected`. Rows with a null id stay.
 
     The ids are written first: the planner then knows their size and moves the texts only if it must.
     """
-    ids = Scratch(docs.sparkSession, f"rejected-{stage}").save("ids", rejected.select("doc_id").distinct())
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    ids = Scratch(docs.sparkSession, f"rejected-{stage}").save("ids", rejected.select(id).distinct())
+    return docs.join(ids, id, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -35,7 +36,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of texts that are equal without white space."""
-    return without(docs, group_exact_duplicates(docs).where("not kept"), "copies")
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return without(docs, group_exact_duplicates(docs).where("not kept"), "copies")
+    # Rows that share an id are told apart by a written number.
+    docs = Scratch(spark, "numbered").save("docs", docs.withColumn("row_number", F.monotonically_increasing_id()))
+    return without(docs, group_exact_duplicates(docs, row="row_number").where("not kept"), "copies", "row_number").drop("row_number")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
