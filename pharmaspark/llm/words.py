@@ -79,7 +79,8 @@ class Words:
     def _hash(self) -> np.ndarray:
         eight = np.lib.stride_tricks.as_strided(self.data[:8].view(np.uint64), (len(self.data) - 7,), (1,))
         left = self.lengths
-        h = mix((eight[self.starts] & _TAIL[np.minimum(left, 8)]) + _MULTIPLIER)
+        # The length tells words apart that differ only in zero bytes at their ends.
+        h = mix((eight[self.starts] & _TAIL[np.minimum(left, 8)]) + _MULTIPLIER * left.astype(np.uint64))
         more, done = np.flatnonzero(left > 8), 8
         while len(more):
             x = eight[self.starts[more] + done] & _TAIL[np.minimum(left[more] - done, 8)]

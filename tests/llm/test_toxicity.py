@@ -35,9 +35,9 @@ def test_without_labels_or_rows(spark):
 
 
 def test_each_word_has_its_own_evidence(spark, monkeypatch):
-    """'riaawo' and 'vile' share the first 20 bits of their hashes."""
+    """'rultenl' and 'vile' share the first 20 bits of their hashes."""
     rows = [(i, f"some plain words {'vile' if i % 2 else 'kind'} here", None, None, None) for i in range(200)]
-    rows += [(1000, "riaawo riaawo", None, None, None), (1001, "unseen unseen", None, None, None), (None, "vile", None, None, None),
+    rows += [(1000, "rultenl rultenl", None, None, None), (1001, "unseen unseen", None, None, None), (None, "vile", None, None, None),
              (1002, "vile vile plain", None, None, None), (1002, "", None, None, None)]
     marked = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
     scores = lambda: sorted((r.doc_id or -1, round(r.score, 9)) for r in score_toxicity(frame(spark, rows), marked).collect())
