@@ -6,12 +6,13 @@ remaining gene row and sample column is a complete vector.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmaspark.operators import pca
+from pharmaspark.operators import svd
 from pharmaspark.operators.matrix import correlated_pairs, dense_positions, lsh_pairs, pack
 from pharmaspark.plans.expression import exploration
 from pharmaspark.session import reliable_checkpoint
@@ -77,52 +78,57 @@ def approx_gene_correlation_pairs(spark: SparkSession, tables: str, min_r: float
                         F.col("id_b").alias("row_ord_b"), F.col("name_b").alias("gene_b"), "r")
 
 
-def _sample_fit(spark: SparkSession, tables: str, scale: bool):
-    m = complete_matrix(spark, tables)
-    pos = dense_positions(m, "col_ord")
-    features = pack(m.join(pos, "col_ord"), "row_ord", "gene", "pos", "tpm").cache()
-    samples = m.select("col_ord", "sample").distinct().join(pos, "col_ord").toPandas().sort_values("pos")
-    k = pca.gram_matrix(features, len(samples), scale=scale)
-    vals, vecs = pca.eigen(k)
-    return features, samples, vals, vecs
+def centred_cells(m: DataFrame, scale: bool) -> DataFrame:
+    """(i, j, value): each TPM less its gene row's mean, by dense gene row and sample column numbers.
+
+    With `scale`, values are also divided by the row's population standard deviation. All values
+    of a constant row are 0.
+    """
+    rows = m.groupBy("row_ord").agg(
+        F.avg("tpm").alias("_mean"), F.stddev_pop("tpm").alias("_sd"), (F.min("tpm") == F.max("tpm")).alias("_constant"))
+    value = (F.col("tpm") - F.col("_mean")) / (F.col("_sd") if scale else F.lit(1.0))
+    return m.join(rows.join(dense_positions(m, "row_ord", "i"), "row_ord"), "row_ord").join(dense_positions(m, "col_ord", "j"), "col_ord").select(
+        "row_ord", "col_ord", "sample", "i", "j", F.when(F.col("_constant"), F.lit(0.0)).otherwise(value).alias("value"))
+
+
+def _decompose(cells: DataFrame, needed: Callable[[np.ndarray, float], int | None]) -> tuple[svd.Decomposition, float]:
+    """The leading singular values and vectors of the cells, and the sum of all squared singular values."""
+    size = cells.agg(F.max("i"), F.max("j"), F.sum(F.col("value") ** 2)).first()
+    total = size[2] or 0.0
+    return svd.decompose(cells.select("i", "j", "value"), size[0] + 1, size[1] + 1, lambda values: needed(values, total)), total
 
 
 def sample_pca(spark: SparkSession, tables: str) -> DataFrame:
-    """Scores of each sample on the first two centred, unscaled components, and their joint variance share."""
-    features, samples, vals, vecs = _sample_fit(spark, tables, scale=False)
-    comps = min(2, len(vals))
-    s = np.sqrt(vals[:comps])
-    u = vecs[:, :comps]
-    signs = pca.orientation(pca.loadings(features, u, s))
-    features.unpersist()
-    scores = u * s
-    for c in range(comps):
-        scores[:, c] *= signs.get(c + 1, 1.0)
-    total = vals.sum()
-    pct = 100.0 * vals[:comps].sum() / total if total > 0 else None
-    pc = np.zeros((len(samples), 2))
-    pc[:, :comps] = scores
-    out = pd.DataFrame({
-        "col_ord": samples["col_ord"].to_numpy().astype("int64"),
-        "sample": samples["sample"].to_numpy(),
-        "pc1": pc[:, 0], "pc2": pc[:, 1],
-        "pct": pct,
-    })
-    return spark.createDataFrame(out, "col_ord bigint, sample string, pc1 double, pc2 double, pct double")
+    """Scores of each sample on the first two centred, unscaled components, and their joint variance share.
+
+    The gene row with the largest loading of a component is positive (on ties, the first).
+    """
+    cells = reliable_checkpoint(centred_cells(complete_matrix(spark, tables), scale=False))
+    samples = cells.where("i = 0").select("j", "col_ord", "sample")
+    if samples.isEmpty():
+        return spark.createDataFrame([], "col_ord bigint, sample string, pc1 double, pc2 double, pct double")
+    found, total = _decompose(cells, lambda values, _: min(2, len(values)))
+    loadings = svd.vectors(found.loadings, 2)
+    entry = lambda c: F.coalesce(F.get("v", F.lit(c)), F.lit(0.0))
+    signs = loadings.agg(*[F.signum(F.min_by(entry(c), F.struct(-F.round(F.abs(entry(c)), 12), "position"))).alias(f"s{c}") for c in (0, 1)])
+    pct = 100 * float((found.values[:2] ** 2).sum()) / total if total else None
+    return svd.vectors(found.scores, 2).join(samples, F.col("position") == F.col("j")).crossJoin(F.broadcast(signs)).select(
+        "col_ord", "sample", (entry(0) * F.col("s0")).alias("pc1"), (entry(1) * F.col("s1")).alias("pc2"), F.lit(pct).cast("double").alias("pct"))
 
 
 def standardized_pca_spectrum(spark: SparkSession, tables: str, variance: float = 0.95) -> DataFrame:
-    """Singular values and variance ratios of the standardised sample matrix, up to `variance`."""
-    features, samples, vals, _ = _sample_fit(spark, tables, scale=True)
-    features.unpersist()
-    total = vals.sum()
-    ratios = vals / total if total > 0 else np.zeros_like(vals)
-    kept = pca.keep_until(ratios, variance)
-    sv = np.sqrt(vals[:kept])
-    out = pd.DataFrame({
-        "component": np.arange(1, kept + 1, dtype=np.int32),
-        "singular_value": sv, "ratio": ratios[:kept], "cumulative": np.cumsum(ratios)[:kept],
-        "max_singular": float(sv[0]) if kept else None,
-    })
-    return spark.createDataFrame(
-        out, "component int, singular_value double, ratio double, cumulative double, max_singular double")
+    """Singular values and variance ratios of the standardised sample matrix, up to the fewest that explain more than `variance`."""
+    schema = "component int, singular_value double, ratio double, cumulative double, max_singular double"
+    cells = reliable_checkpoint(centred_cells(complete_matrix(spark, tables), scale=True))
+    if cells.isEmpty():
+        return spark.createDataFrame([], schema)
+
+    def needed(values: np.ndarray, total: float) -> int | None:
+        above = np.flatnonzero(np.cumsum(values ** 2) > variance * total)
+        return int(above[0]) + 1 if len(above) else None
+
+    found, total = _decompose(cells, needed)
+    kept = found.values[: needed(found.values, total) or len(found.values)]
+    ratio = kept ** 2 / total if total else np.zeros(len(kept))
+    rows = zip(range(1, len(kept) + 1), kept.tolist(), ratio.tolist(), np.cumsum(ratio).tolist())
+    return spark.createDataFrame([(*r, float(kept[0])) for r in rows], schema)

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pharmaspark.operators.pca import keep_until
 from pharmaspark.plans.sqltext import no_nan
 from pharmaspark.session import reliable_checkpoint, spread
 from pharmaspark.sources.tables import screen_rows, tpm_cells
@@ -35,6 +34,12 @@ STRIP_LINES = 128
 SAMPLE_GROUP = 1024
 
 
+def keep_until(ratios: np.ndarray, threshold: float) -> int:
+    """The fewest leading components whose cumulative ratio is strictly above `threshold`."""
+    above = np.flatnonzero(np.cumsum(ratios) > threshold)
+    return int(above[0]) + 1 if len(above) else len(ratios)
+
+
 def training_columns(spark: SparkSession, tables: str) -> DataFrame:
     """One row per training cell line: its first (smallest) col_ord in the training matrix."""
     return tpm_cells(spark, tables).groupBy("cell_line").agg(F.min("col_ord").alias("col_ord"))
