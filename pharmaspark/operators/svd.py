@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmaspark.session import reliable_checkpoint, spread
+from pharmaspark.session import spread, written
 
 #: Rows and columns of a tile, blocks that a task combines, and columns of the narrow matrices.
 TILE = 512
@@ -115,7 +115,7 @@ def _turned(narrow: DataFrame, factor: DataFrame, width: int, unit: bool) -> Dat
 def _orthonormal(narrow: DataFrame, parts: int, width: int) -> DataFrame:
     """Orthonormal columns that span those of a narrow matrix. The second pass removes what rounding left of the first."""
     for _ in range(2):
-        narrow = reliable_checkpoint(_turned(narrow, _factor(narrow, parts, width), width, True))
+        narrow = written(_turned(narrow, _factor(narrow, parts, width), width, True))
     return narrow
 
 
@@ -149,14 +149,14 @@ def decompose(cells: DataFrame, rows: int, columns: int, needed: Callable[[np.nd
     Else rounds go on, with wider matrices if need be, until the values asked for have settled.
     """
     spark = cells.sparkSession
-    matrix = reliable_checkpoint(tiles(cells))
+    matrix = written(tiles(cells))
     parts, other_parts, width = -(-rows // TILE), -(-columns // TILE), min(WIDTH, rows, columns)
     while True:
         narrow, before = _random(spark, other_parts, width), None
         for _ in range(ROUNDS):
-            left = _orthonormal(reliable_checkpoint(_times(matrix, narrow, other_parts, False)), parts, width)
-            right = reliable_checkpoint(_times(matrix, left, parts, True))
-            factor = reliable_checkpoint(_factor(right, other_parts, width))
+            left = _orthonormal(written(_times(matrix, narrow, other_parts, False)), parts, width)
+            right = written(_times(matrix, left, parts, True))
+            factor = written(_factor(right, other_parts, width))
             values = np.array(factor.select("values").first()[0])
             count, whole = needed(values), width == min(rows, columns)
             settled = count is not None and before is not None and np.all(np.abs(values - before)[:count] <= SETTLED * values[:count])

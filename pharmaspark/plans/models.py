@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from pharmaspark.operators import estimators as est
+from pharmaspark.operators.line_blocks import fit_huber, line_blocks, nearest_lines
 from pharmaspark.plans.training import fit_drug_pca
 from pharmaspark.session import spread
 
@@ -158,9 +159,20 @@ def fit_predict_by_drug(scores: DataFrame, make: Callable[[], object]) -> DataFr
     return spread(scores, "drug").groupBy("drug").applyInPandas(fn, PREDICTION_SCHEMA)
 
 
+def predict_from_nearest(near: DataFrame, weights: str) -> DataFrame:
+    """Mean label of the nearest lines; with weights 'distance', each counts by 1 / distance, or those at distance 0 alone."""
+    if weights not in ("uniform", "distance"):
+        raise ValueError("weights must be 'uniform' or 'distance'")
+    rows = near.select("drug", "cell_line", "actual", F.inline(F.transform("near", lambda n: F.struct(n["distance"], n["label"]))))
+    mean, same = F.avg("label"), F.avg(F.when(F.col("distance") == 0, F.col("label")))
+    share = F.try_divide(F.lit(1.0), "distance")
+    predicted = mean if weights == "uniform" else F.coalesce(same, F.sum(share * F.col("label")) / F.sum(share))
+    return rows.groupBy("drug", "cell_line").agg(F.max("actual").alias("actual"), predicted.alias("predicted"))
+
+
 def fit_knn_by_drug(spark: SparkSession, tables: str, k: int = 5, weights: str = "uniform") -> DataFrame:
     """Per compound, mean label of the k nearest training lines in score space."""
-    return fit_predict_by_drug(training_scores(spark, tables), lambda: est.KNearest(k, weights))
+    return predict_from_nearest(nearest_lines(line_blocks(training_scores(spark, tables)), k), weights)
 
 
 def fit_decision_tree_by_drug(spark: SparkSession, tables: str, max_depth: int = 5, min_leaf: int = 1) -> DataFrame:
@@ -184,7 +196,10 @@ def fit_boosted_trees_by_drug(spark: SparkSession, tables: str, n_estimators: in
 
 def fit_huber_by_drug(spark: SparkSession, tables: str, epsilon: float = 1.35, alpha: float = 1e-4) -> DataFrame:
     """Per compound, robust Huber regression with a jointly estimated scale."""
-    return fit_predict_by_drug(training_scores(spark, tables), lambda: est.HuberRegressor(epsilon, alpha))
+    scores = training_scores(spark, tables)
+    fitted = fit_huber(line_blocks(scores), epsilon, alpha)
+    coefs = fitted.select("drug", F.posexplode("b").alias("component", "b")).withColumn("component", F.col("component") + 1)
+    return _test_predictions(scores, fitted.select("drug", "b0"), coefs)
 
 
 def fit_bayesian_ridge_by_drug(spark: SparkSession, tables: str) -> DataFrame:

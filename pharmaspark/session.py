@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_DIR_CONF = "spark.pharmaspark.table.dir"
@@ -64,6 +66,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """`df` as a table of its own in the shared checkpoint folder, for loops that build on their last result.
+
+    The planner knows the size of a written table. Of a checkpoint it keeps the estimate, and
+    estimates that build on each other grow beyond all bounds within some twenty joins.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write `df` as Parquet to `path` (replacing it) and return the written table."""
     writer = df.write.mode("overwrite")
