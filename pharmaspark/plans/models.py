@@ -14,13 +14,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from pharmaspark.operators import estimators as est
-from pharmaspark.operators.line_blocks import fit_huber, line_blocks, nearest_lines
+from pharmaspark.operators.line_blocks import fit_huber, fit_stacked, line_blocks, nearest_lines
 from pharmaspark.plans.training import fit_drug_pca
 from pharmaspark.session import spread
 
@@ -38,11 +38,11 @@ def training_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def moments(scores: DataFrame, target: str = "label") -> tuple[DataFrame, DataFrame]:
-    """Per drug: n and mean train target (b0); per drug and component: c = mean(z · target)."""
+    """Per drug: n, mean (b0) and variance of the train target; per drug and component: c = mean(z · target)."""
     train = scores.where(F.col("side") == "train")
     per_comp = train.groupBy("drug", "component").agg(F.avg(F.col("z") * F.col(target)).alias("c"))
     per_drug = train.groupBy("drug", "cell_line").agg(F.first(target).alias("_t")).groupBy("drug").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("_t").alias("b0"))
+        F.count(F.lit(1)).alias("n"), F.avg("_t").alias("b0"), F.var_pop("_t").alias("variance"))
     return per_drug, per_comp
 
 
@@ -63,6 +63,52 @@ def linear_coefficients(per_drug: DataFrame, per_comp: DataFrame, kind: str, alp
     return j.select("drug", "component", b.alias("b"))
 
 
+#: Steps of the search for the precisions, and the change in the kept parts of the slopes at which it ends.
+PRECISION_STEPS = 20_000
+PRECISION_SETTLED = 1e-9
+
+
+def bayesian_coefficients(per_drug: DataFrame, per_comp: DataFrame, per_component: bool = False) -> DataFrame:
+    """(drug, component, b) of Bayesian linear regression, whose penalties come from the training scores themselves.
+
+    The precision of the noise and that of the slopes are re-estimated from each other until they
+    settle. The slopes share one precision, or have one each with `per_component` (automatic relevance
+    determination), which then follows directly from that of the noise, because the score columns are
+    orthogonal: a component that the noise could explain gets no slope. A compound whose
+    precisions do not settle is an error.
+    """
+    n, variance = F.col("n"), F.col("variance")
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, v: s + v)
+
+    def shrink(noise: Column, slopes: Column) -> Callable[[Column], Column]:
+        """How much of a slope c is kept."""
+        if per_component:
+            return lambda c: F.greatest(F.lit(0.0), 1 - F.coalesce(F.try_divide(F.lit(1.0), noise * n * c * c), F.lit(1.0)))
+        return lambda c: noise * n / (slopes + noise * n)
+
+    def again(state: Column, _: Column) -> Column:
+        keep = shrink(state["noise"], state["slopes"])
+        used = total(F.transform("c", keep))
+        left = n * (variance - total(F.transform("c", lambda c: c * c * keep(c) * (2 - keep(c)))))
+        size = total(F.transform("c", lambda c: F.pow(c * keep(c), 2)))
+        # No noise at all is taken as a ten-billionth of the variance.
+        noise = (n - used) / F.greatest(left, 1e-10 * n * variance)
+        # Without any signal the precision of the slopes grows for ever, and what is kept of them goes to 0.
+        slopes = F.least(used / F.greatest(size, F.lit(1e-300)), 1e15 * noise * n)
+        then = shrink(noise, slopes)
+        settled = F.forall("c", lambda c: F.abs(then(c) - keep(c)) <= PRECISION_SETTLED)
+        return F.when(state["settled"], state).otherwise(F.struct(noise.alias("noise"), slopes.alias("slopes"), settled.alias("settled")))
+
+    listed = per_comp.groupBy("drug").agg(F.array_sort(F.collect_list(F.struct("component", "c"))).alias("_c")).join(per_drug, "drug")
+    start = F.struct(F.try_divide(F.lit(1.0), "variance").alias("noise"), F.lit(1.0).alias("slopes"), (variance <= 0).alias("settled"))
+    found = listed.withColumn("c", F.col("_c.c")).withColumn(
+        "state", F.aggregate(F.sequence(F.lit(1), F.lit(PRECISION_STEPS)), start, again))
+    checked = F.when(~F.col("state.settled"), F.raise_error(F.concat(F.lit("precisions have not settled: "), "drug")).cast("double"))
+    keep = shrink(F.col("state.noise"), F.col("state.slopes"))
+    return found.select("drug", "n", "variance", "state", F.explode("_c").alias("at")).select(
+        "drug", "at.component", F.coalesce(checked, F.when(variance > 0, F.col("at.c") * keep(F.col("at.c"))).otherwise(F.lit(0.0))).alias("b"))
+
+
 def apply_linear(rows: DataFrame, per_drug: DataFrame, coefs: DataFrame, keys: list[str]) -> DataFrame:
     """predicted = b0 + Σ b_k z_k for each row group `keys` (rows carry drug, component, z)."""
     contrib = rows.join(coefs, ["drug", "component"], "left").groupBy(*keys).agg(
@@ -194,22 +240,29 @@ def fit_boosted_trees_by_drug(spark: SparkSession, tables: str, n_estimators: in
                                lambda: est.GradientBoosting(n_estimators, learning_rate, max_depth, subsample, seed))
 
 
+def _block_predictions(scores: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Predictions of the held-out lines from (drug, b0, b) with slopes in component order."""
+    slopes = fitted.select("drug", F.posexplode("b").alias("component", "b")).withColumn("component", F.col("component") + 1)
+    return _test_predictions(scores, fitted.select("drug", "b0"), slopes)
+
+
 def fit_huber_by_drug(spark: SparkSession, tables: str, epsilon: float = 1.35, alpha: float = 1e-4) -> DataFrame:
     """Per compound, robust Huber regression with a jointly estimated scale."""
     scores = training_scores(spark, tables)
-    fitted = fit_huber(line_blocks(scores), epsilon, alpha)
-    coefs = fitted.select("drug", F.posexplode("b").alias("component", "b")).withColumn("component", F.col("component") + 1)
-    return _test_predictions(scores, fitted.select("drug", "b0"), coefs)
+    return _block_predictions(scores, fit_huber(line_blocks(scores), epsilon, alpha))
 
 
-def fit_bayesian_ridge_by_drug(spark: SparkSession, tables: str) -> DataFrame:
-    """Per compound, Bayesian ridge with noise and weight precision learned from the training scores."""
-    return fit_predict_by_drug(training_scores(spark, tables), lambda: est.BayesianRidge())
+def fit_bayesian_ridge_by_drug(spark: SparkSession, tables: str, per_component: bool = False) -> DataFrame:
+    """Per compound, Bayesian ridge, or automatic relevance determination with `per_component`."""
+    scores = training_scores(spark, tables)
+    per_drug, per_comp = moments(scores)
+    return _test_predictions(scores, per_drug, bayesian_coefficients(per_drug, per_comp, per_component))
 
 
 def fit_stacking_by_drug(spark: SparkSession, tables: str) -> DataFrame:
-    """Per compound, a ridge over out-of-fold predictions of ridge, nearest-neighbour and tree models."""
-    return fit_predict_by_drug(training_scores(spark, tables), lambda: est.Stacking())
+    """Per compound, a ridge over out-of-fold predictions of ridge models with different penalties and numbers of components."""
+    scores = training_scores(spark, tables)
+    return _block_predictions(scores, fit_stacked(line_blocks(scores)))
 
 
 def fit_custom_estimator_by_drug(spark: SparkSession, tables: str,
