@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pharmaspark.operators import svd
 from pharmaspark.operators.matrix import correlated_pairs, dense_positions, lsh_pairs, pack
-from pharmaspark.plans.expression import exploration
+from pharmaspark.plans.expression import exploration, sample_metadata
 from pharmaspark.session import reliable_checkpoint
 
 DEFAULT_MIN_R = 0.975
@@ -116,6 +116,12 @@ def sample_pca(spark: SparkSession, tables: str) -> DataFrame:
         "col_ord", "sample", (entry(0) * F.col("s0")).alias("pc1"), (entry(1) * F.col("s1")).alias("pc2"), F.lit(pct).cast("double").alias("pct"))
 
 
+def cell_line_tissue_map(spark: SparkSession, tables: str) -> DataFrame:
+    """`sample_pca` with the cell line and tissue of every sample column, to see whether tissues lie apart."""
+    return sample_pca(spark, tables).join(sample_metadata(spark, tables).select("col_ord", "cell_line", "tissue"), "col_ord").select(
+        "col_ord", "sample", "cell_line", "tissue", "pc1", "pc2", "pct")
+
+
 def standardized_pca_spectrum(spark: SparkSession, tables: str, variance: float = 0.95) -> DataFrame:
     """Singular values and variance ratios of the standardised sample matrix, up to the fewest that explain more than `variance`."""
     schema = "component int, singular_value double, ratio double, cumulative double, max_singular double"

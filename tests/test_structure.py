@@ -23,6 +23,14 @@ def test_pairs_small(spark):
     assert full[(1, 4)] is None and abs(full[(1, 3)] + 1) < 1e-12
 
 
+def test_constant_vectors_have_no_correlation(spark):
+    """The mean of thirty times 0.1 is not exactly 0.1."""
+    rows = [(i, str(i), [0.1 * (i + 1)] * 30) for i in range(3)] + [(3, "3", [float(j) for j in range(30)])]
+    df = spark.createDataFrame(rows, "id bigint, name string, vec array<double>")
+    assert correlated_pairs(df, 0.5).count() == 0
+    assert all(r.r is None for r in correlated_pairs(df, None).collect())
+
+
 def test_gene_and_sample_pairs(spark, sf_dir):
     _, wide = _dense(spark, sf_dir)
     x = wide.to_numpy()
