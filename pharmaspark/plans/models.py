@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from pharmaspark.operators import estimators as est
+from pharmaspark.operators.level_trees import grow_trees, predict_trees
 from pharmaspark.operators.line_blocks import fit_huber, fit_stacked, line_blocks, nearest_lines
 from pharmaspark.plans.training import fit_drug_pca
 from pharmaspark.session import spread
@@ -222,8 +223,9 @@ def fit_knn_by_drug(spark: SparkSession, tables: str, k: int = 5, weights: str =
 
 
 def fit_decision_tree_by_drug(spark: SparkSession, tables: str, max_depth: int = 5, min_leaf: int = 1) -> DataFrame:
-    """Per compound, a squared-error regression tree, pruned by cross-validation on its train lines."""
-    return fit_predict_by_drug(training_scores(spark, tables), lambda: est.PrunedTree(max_depth, min_leaf))
+    """Per compound, a squared-error regression tree, as deep as cross-validation on its train lines supports."""
+    blocks = line_blocks(training_scores(spark, tables)).cache()
+    return predict_trees(blocks, grow_trees(blocks, max_depth, min_leaf))
 
 
 def fit_random_forest_by_drug(spark: SparkSession, tables: str, n_estimators: int = 100,

@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 
 from pharmaspark.operators import estimators as est
+from pharmaspark.operators.level_trees import grow_trees, predict_trees
+from pharmaspark.operators.line_blocks import fit_stacked, line_blocks
 from pharmaspark.plans import models as M
 from pharmaspark.plans.chains import _Poly, _Scaler
 from pharmaspark.plans.training import fit_drug_pca
@@ -132,19 +134,10 @@ def test_matching_pursuit_and_partial_least_squares():
     full = est.PartialLeastSquares(6).fit(x, noisy)
     np.testing.assert_allclose(full.predict(x), est.RidgeRegressor(0.0).fit(x, noisy).predict(x), atol=1e-8)
     constant = np.full(80, 3.0)
-    for model in (est.ElasticNet(0.0), est.MatchingPursuit(), est.PartialLeastSquares(), est.PrunedTree()):
+    for model in (est.ElasticNet(0.0), est.MatchingPursuit(), est.PartialLeastSquares()):
         np.testing.assert_allclose(model.fit(x, constant).predict(x), 3.0)
 
 
-def test_pruned_tree_keeps_signal_and_cuts_noise():
-    rng = np.random.default_rng(7)
-    x = rng.standard_normal((200, 5))
-    step = np.where(x[:, 1] > 0, 5.0, 1.0)
-    assert est.PrunedTree().fit(x, step).depth_ == 1
-    assert est.PrunedTree().fit(x, rng.standard_normal(200)).depth_ == 0
-    assert est.PrunedTree().fit(x[:1], step[:1]).predict(x[:2]).tolist() == [step[0]] * 2
-
-
 def test_pooled_quality(scores, frames):
     base = []
     for drug, g in frames.groupby("drug"):
@@ -152,7 +145,10 @@ def test_pooled_quality(scores, frames):
         te = g[g.side == "test"].groupby("cell_line")["label"].first()
         base += list((te - tr.mean()) ** 2)
     base_rmse = np.sqrt(np.mean(base))
-    for make, limit in ((lambda: est.RandomForest(100, None, 42), 1.0), (lambda: est.PrunedTree(), 1.1),
-                        (lambda: est.GradientBoosting(seed=42), 1.1)):
-        pdf = M.fit_predict_by_drug(scores, make).toPandas()
+    blocks = line_blocks(scores)
+    for predictions, limit in (
+        (M.fit_predict_by_drug(scores, lambda: est.RandomForest(100, None, 42)), 1.0), (predict_trees(blocks, grow_trees(blocks, 5, 1)), 1.1),
+        (M.fit_predict_by_drug(scores, lambda: est.GradientBoosting(seed=42)), 1.1), (M._block_predictions(scores, fit_stacked(blocks)), 1.1),
+    ):
+        pdf = predictions.toPandas()
         assert np.sqrt(np.mean((pdf["actual"] - pdf["predicted"]) ** 2)) <= base_rmse * limit
