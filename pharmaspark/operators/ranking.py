@@ -1,4 +1,4 @@
-"""Global row numbers without a single-task window.
+"""Global row numbers and exact quantiles without a single-task window.
 
 An ordering window with no partition key sends every row to one task. Here
 the rows are range-partitioned on the sort key, sorted within each partition,
@@ -40,3 +40,31 @@ def global_row_number(df: DataFrame, order: list[tuple[Column, bool]], name: str
     return local.join(F.broadcast(offsets), "_rn_p").withColumn(
         name, (F.col("_rn_off") + F.col("_rn_id") - F.col("_rn_first") + 1).cast("bigint")
     ).drop("_rn_p", "_rn_id", "_rn_first", "_rn_n", "_rn_off", *keys)
+
+
+def exact_quantiles(df: DataFrame, group: str, columns: list[str], probabilities: list[float]) -> DataFrame:
+    """(group, column, probability, value): exact quantiles, interpolated between neighbouring values.
+
+    Equal values are counted first. The counts are sorted over all partitions, so a large group
+    spreads over many tasks, and each partition only needs the number of its group's
+    values in earlier ones. NULL values and groups are ignored; a group without values has no row.
+    """
+    long = df.select(F.col(group).alias("_g"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("_e")).select("_g", "_e.*")
+    counts = long.where(F.col("value").isNotNull() & F.col("_g").isNotNull()).groupBy("_g", "column", "value").agg(F.count("*").alias("_n"))
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    # Written down, because another run could cut the ranges elsewhere.
+    dealt = reliable_checkpoint(counts.repartitionByRange(parts, "_g", "column", "value").withColumn("_p", F.spark_partition_id()))
+    sizes = dealt.groupBy("_g", "column", "_p").agg(F.sum("_n").alias("_size"))
+    of_group = Window.partitionBy("_g", "column")
+    before = F.sum("_size").over(of_group.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select("_g", "column", "_p", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_size").over(of_group).alias("_all"))
+    upto = F.sum("_n").over(Window.partitionBy("_g", "column", "_p").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    placed = dealt.withColumn("_upto", upto).join(sizes, ["_g", "column", "_p"]).withColumn("_end", F.col("_before") + F.col("_upto"))
+    wanted = placed.withColumn("probability", F.explode(F.lit(probabilities))).withColumn("_at", (F.col("_all") - 1) * F.col("probability"))
+    holds = lambda rank: (rank >= F.col("_end") - F.col("_n")) & (rank < F.col("_end"))
+    low, high = F.floor("_at"), F.ceil("_at")
+    pair = wanted.where(holds(low) | holds(high)).groupBy("_g", "column", "probability", "_at").agg(
+        F.min("value").alias("_low"), F.max("value").alias("_high"))
+    share = F.col("_at") - F.floor("_at")
+    return pair.select(F.col("_g").alias(group), "column", "probability", ((1 - share) * F.col("_low") + share * F.col("_high")).alias("value"))
