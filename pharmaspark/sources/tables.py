@@ -106,6 +106,13 @@ def registry_rows(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def chain_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Registry lines of compounds whose model is a chain of transforms (parameter text unparsed)."""
+    return table(spark, tables, "chain_registry").select(
+        F.col("line_no").cast("bigint").alias("line_no"), F.col("drug").cast("string").alias("drug"),
+        F.col("model").cast("string").alias("model"), F.col("best_model_params").cast("string").alias("params_text"))
+
+
 def uploads(spark: SparkSession, tables: str) -> DataFrame:
     raw = table(spark, tables, "uploads")
     return raw.select(
