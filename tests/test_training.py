@@ -75,3 +75,33 @@ def test_train_scores_orthonormal(fit):
         w = g.pivot(index="cell_line", columns="component", values="z").to_numpy()
         np.testing.assert_allclose(w.mean(axis=0), 0, atol=1e-9)
         np.testing.assert_allclose(w.T @ w / len(w), np.eye(w.shape[1]), atol=1e-7)
+
+
+def test_gene_rows_are_sent_once_for_hundreds_of_drugs(spark):
+    lines = spark.range(300).selectExpr("concat('d', id) as drug", "explode(sequence(0, 2)) as idx").selectExpr(
+        "drug", "idx", "cast(idx as bigint) as col_ord", "2 as n_train")
+    assert T.drug_columns(lines).select("part").distinct().count() == 1
+
+
+def test_components_of_drugs_that_keep_different_genes(spark):
+    x = np.random.default_rng(3).gamma(2.0, 50.0, (12, 7))
+    common = np.arange(12) < 8
+    rows = spark.createDataFrame(
+        [(g, f"G{g}", g % 3, list(range(7)), x[g].tolist(), bool(common[g])) for g in range(12)],
+        "row_ord bigint, gene string, block int, cols array<int>, vals array<double>, common boolean")
+    drugs = {"a": ([0, 1, 2, 3, 4], 4, []), "b": ([6, 5, 3, 1], 3, [0, 9]), "c": ([2, 4, 6, 0, 1, 5], 5, [1, 2, 10, 11])}
+    columns = spark.createDataFrame([(d, c, n, 0) for d, (c, n, _) in drugs.items()], "drug string, cols array<int>, n_train int, part int")
+    members = spark.createDataFrame(
+        [(d, 0, b, c, n, [g for g in changed if g % 3 == b]) for d, (c, n, changed) in drugs.items() for b in range(3)],
+        "drug string, part int, block int, cols array<int>, n_train int, changed array<bigint>")
+    found = T.line_components(rows, members, columns, 0.999999).toPandas()
+    for drug, (cols, n, changed) in drugs.items():
+        kept = common.copy()
+        kept[changed] ^= True
+        own = x[kept][:, cols]
+        own = own - own[:, :n].mean(axis=1, keepdims=True)
+        _, s, vt = np.linalg.svd(own[:, :n].T, full_matrices=False)
+        got = found[found.drug == drug].sort_values("component")
+        np.testing.assert_allclose(got["eigenvalue"], s[: len(got)] ** 2, rtol=1e-9)
+        assert len(got) == n - 1
+        np.testing.assert_allclose(np.abs(np.vstack(got["raw"])), np.abs(vt[: n - 1] @ own), rtol=1e-6, atol=1e-6)
