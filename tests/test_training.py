@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,25 @@ def test_components_of_drugs_that_keep_different_genes(spark):
         np.testing.assert_allclose(got["eigenvalue"], s[: len(got)] ** 2, rtol=1e-9)
         assert len(got) == n - 1
         np.testing.assert_allclose(np.abs(np.vstack(got["raw"])), np.abs(vt[: n - 1] @ own), rtol=1e-6, atol=1e-6)
+
+
+def test_genes_missing_from_a_tile_change_nothing():
+    rows = pd.DataFrame({"row_ord": [3, 8], "common": [True, False], "cols": [np.arange(3)] * 2, "vals": [[1.0, 2.0, 6.0], [5.0, 1.0, 0.0]]})
+    members = pd.DataFrame({"drug": ["d"], "cols": [np.arange(3)], "n_train": [2], "changed": [[4, 5, 6]]})
+    (_, at, mean, x), = T._centred(rows, members)
+    assert at.tolist() == [0] and mean.tolist() == [1.5] and x.tolist() == [[-0.5, 0.5, 4.5]]
+
+
+def test_a_missing_value_in_one_block_makes_the_whole_score_missing(spark):
+    rows = spark.createDataFrame(
+        [(0, "A", 0, [0, 1], [1.0, 3.0], True), (1, "B", 1, [0, 1], [2.0, 8.0], False)],
+        "row_ord bigint, gene string, block int, cols array<int>, vals array<double>, common boolean")
+    members = spark.createDataFrame(
+        [("d", 0, 0, [0, 1], 2, []), ("d", 0, 1, [0, 1], 2, [1])],
+        "drug string, part int, block int, cols array<int>, n_train int, changed array<bigint>")
+    weights = spark.createDataFrame([("d", 1, [0.0, 1.0])], "drug string, component int, weight array<double>")
+    values = spark.createDataFrame(
+        [("A", 1, 5, 2.0), ("B", 1, 5, None), ("A", 1, 6, 2.0), ("B", 1, 6, 1.0)], "gene string, upload_id bigint, col_ord bigint, x double")
+    fit = T.DrugFit(None, None, None, None, rows, members, weights)
+    found = {r.col_ord: r.score for r in T.sample_scores(fit, values).collect()}
+    assert np.isnan(found[5]) and found[6] == 5.0
