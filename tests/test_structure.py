@@ -1,6 +1,8 @@
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from pharmaspark.operators import matrix
 from pharmaspark.operators.matrix import correlated_pairs
 from pharmaspark.plans import structure as S
 
@@ -98,3 +100,13 @@ def test_standardized_spectrum(spark, sf_dir):
     np.testing.assert_allclose(got["singular_value"], s[:kept], rtol=1e-7)
     np.testing.assert_allclose(got["ratio"], ratio[:kept], rtol=1e-7, atol=1e-12)
     assert (got["max_singular"] - s[0]).abs().max() < 1e-6 * s[0]
+
+
+def test_long_vectors_are_centred_in_small_slices():
+    x = np.random.default_rng(5).random((6, 400_000))
+    x[4] = 2.0
+    found = list(matrix._units(iter([pd.DataFrame({"id": range(6), "name": "n", "vec": list(x)})])))
+    assert max(len(part) for part in found) * x.shape[1] <= matrix.SLICE_DOUBLES
+    units = pd.concat(found)
+    assert list(units["id"]) == list(range(6)) and units["unit"].iloc[4] is None
+    np.testing.assert_allclose(units["unit"].iloc[1] @ units["unit"].iloc[3], np.corrcoef(x[1], x[3])[0, 1], atol=1e-12)
