@@ -49,11 +49,11 @@ def matrix_cells(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per accepted file, gene row and sample column."""
     fields = F.split("text", "\t", -1)
     rows = lines.where("line_no > 2").join(files.where("reason IS NULL").drop("reason"), "file_id")
-    cells = F.arrays_zip(F.col("samples").alias("sample"), F.slice(fields, 3, F.size("samples")).alias("value"))
-    return rows.select(
-        "file_id", (F.col("line_no") - 3).cast("bigint").alias("row_ord"), fields[0].alias("gene_id"),
-        F.nullif(fields[1], F.lit("")).alias("gene"), F.posexplode(cells).alias("col_ord", "cell"),
-    ).select(
+    # Split before cells become rows: a split beside them would be done again for every cell of a line.
+    split = rows.select(
+        "file_id", (F.col("line_no") - 3).cast("bigint").alias("row_ord"), fields[0].alias("gene_id"), F.nullif(fields[1], F.lit("")).alias("gene"),
+        F.arrays_zip(F.col("samples").alias("sample"), F.slice(fields, 3, F.size("samples")).alias("value")).alias("cells"))
+    return split.select("file_id", "row_ord", "gene_id", "gene", F.posexplode("cells").alias("col_ord", "cell")).select(
         "file_id", "row_ord", F.col("col_ord").cast("bigint").alias("col_ord"), "gene_id", "gene", "cell.sample",
         F.when(~F.col("cell.value").isin(*MISSING), F.col("cell.value").cast("double")).alias("value"))
 

@@ -75,3 +75,12 @@ def test_histograms_and_wide(spark, sf_dir):
         w = E.expression_to_wide(spark, sf_dir, o)
         back = w.select(F.explode("values")).count()
         assert back == n_cells
+
+
+def test_a_line_is_split_once_and_not_for_each_of_its_cells(spark):
+    lines = spark.createDataFrame([(1, 3, "G1.1\t\t0.5\tNA")], "file_id bigint, line_no bigint, text string")
+    files = spark.createDataFrame([(1, ["a", "b"], None)], "file_id bigint, samples array<string>, reason string")
+    cells = M.matrix_cells(lines, files)
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan[: plan.index("Generate")]
+    assert [tuple(r) for r in cells.orderBy("col_ord").collect()] == [(1, 0, 0, "G1.1", None, "a", 0.5), (1, 0, 1, "G1.1", None, "b", None)]
