@@ -3,7 +3,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from pharmaspark.operators import matrix
-from pharmaspark.operators.matrix import correlated_pairs
+from pharmaspark.operators.matrix import GROUP_DOUBLES, correlated_pairs, signature_groups
 from pharmaspark.plans import structure as S
 
 
@@ -110,3 +110,8 @@ def test_long_vectors_are_centred_in_small_slices():
     units = pd.concat(found)
     assert list(units["id"]) == list(range(6)) and units["unit"].iloc[4] is None
     np.testing.assert_allclose(units["unit"].iloc[1] @ units["unit"].iloc[3], np.corrcoef(x[1], x[3])[0, 1], atol=1e-12)
+
+
+def test_long_vectors_make_more_groups_not_larger_ones():
+    for members, dims in ((100_000, 100), (100_000, 5_000), (100_000, 1_000_000)):
+        assert members / signature_groups(members, dims) * dims <= max(GROUP_DOUBLES, dims)
