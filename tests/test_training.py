@@ -108,6 +108,31 @@ def test_components_of_drugs_that_keep_different_genes(spark):
         np.testing.assert_allclose(np.abs(np.vstack(got["raw"])), np.abs(vt[: n - 1] @ own), rtol=1e-6, atol=1e-6)
 
 
+def test_signs_follow_the_largest_loading_and_lines_are_not_sent_to_every_team(spark):
+    x = np.random.default_rng(5).gamma(2.0, 50.0, (12, 7))
+    rows = spark.createDataFrame(
+        [(g, f"G{g}", g % 3, list(range(7)), x[g].tolist(), g < 8) for g in range(12)],
+        "row_ord bigint, gene string, block int, cols array<int>, vals array<double>, common boolean")
+    drugs = {"a": ([0, 1, 2, 3, 4], 4, []), "b": ([6, 5, 3, 1], 3, [0, 9]), "c": ([2, 4, 6, 0, 1, 5], 5, [1, 2, 10, 11])}
+    columns = spark.createDataFrame([(d, c, n, 0) for d, (c, n, _) in drugs.items()], "drug string, cols array<int>, n_train int, part int")
+    members = spark.createDataFrame(
+        [(d, 0, b, c, n, [g for g in changed if g % 3 == b]) for d, (c, n, changed) in drugs.items() for b in range(3)],
+        "drug string, part int, block int, cols array<int>, n_train int, changed array<bigint>")
+    for loud in (12, 1):
+        eigen = T.line_components(rows, members, columns, 0.999999, loud).cache()
+        assert "CartesianProduct" in eigen._jdf.queryExecution().toString()
+        assert eigen.where("sign is null").isEmpty() == (loud == 12)
+        found = T.with_signs(T.DrugComponents(None, rows, members, eigen, None), eigen).toPandas()
+        for drug, (cols, n, changed) in drugs.items():
+            kept = np.arange(12) < 8
+            kept[changed] ^= True
+            own, got = x[kept][:, cols[:n]], found[found.drug == drug].sort_values("component")
+            mean = own.mean(axis=1)
+            load = (own - mean[:, None]) @ np.vstack(got["weight"]).T * got["sign"].to_numpy()
+            assert (load[np.abs(load).argmax(axis=0), range(n - 1)] > 0).all()
+            np.testing.assert_allclose(got["offset"] * got["sign"], mean @ load, rtol=1e-8)
+
+
 def test_genes_missing_from_a_tile_change_nothing():
     rows = pd.DataFrame({"row_ord": [3, 8], "common": [True, False], "cols": [np.arange(3)] * 2, "vals": [[1.0, 2.0, 6.0], [5.0, 1.0, 0.0]]})
     members = pd.DataFrame({"drug": ["d"], "cols": [np.arange(3)], "n_train": [2], "changed": [[4, 5, 6]]})
