@@ -160,3 +160,24 @@ def test_scores_are_kept_as_one_row_for_each_line(fit):
     kept = fit.line_scores.join(fitted, "drug")
     assert kept.count() == fit.lines.join(fitted, "drug").count() == fit.line_scores.select("drug", "cell_line").distinct().count()
     assert kept.where(F.size("z") != F.col("count")).isEmpty()
+
+
+def test_genes_are_chosen_as_by_rank_without_a_row_for_every_drug_and_gene(spark):
+    x = np.random.default_rng(8).gamma(0.5, 50.0, (60, 9)).round(1)
+    x[5:9] = x[4]  # equal variances
+    x[10], x[11, :5], x[12], x[13, 2] = 0.0, 0.0, np.nan, np.nan
+    x[14] = [3, -3, 0, 0, 0, 1, 2, -3, 0]  # the sum vanishes over the lines of one drug
+    x[15, :5], x[15, 5:] = 7.0, 1e9  # alike over the lines of one drug, and far from the others
+    drugs = {"a": [0, 1, 2, 3, 4], "b": [8, 6, 5, 3, 1, 0], "c": [2, 7]}
+    rows = spark.createDataFrame(
+        [(g, f"G{g % 7}", g % 3, list(range(9)), x[g].tolist(), g % 2 == 0) for g in range(60)],
+        "row_ord bigint, gene string, block int, cols array<int>, vals array<double>, common boolean")
+    columns = spark.createDataFrame([(d, c, 2, i % 2) for i, (d, c) in enumerate(drugs.items())], "drug string, cols array<int>, n_train int, part int")
+    stats = T.gene_stats(rows, columns).cache()
+    for drop in (0.2, 0.9, 0.0):
+        kept = T.select_genes(stats, drop).toPandas().groupby("drug")["row_ord"].agg(set)
+        sizes, changed = (found.toPandas() for found in T.changed_genes(rows, columns, drop))
+        assert dict(zip(sizes["drug"], sizes["n_genes"])) == kept.map(len).to_dict()
+        for drug in drugs:
+            assert set(changed[changed.drug == drug]["row_ord"]) ^ set(range(0, 60, 2)) == kept[drug]
+        assert not changed.duplicated().any()
