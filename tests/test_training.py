@@ -181,3 +181,18 @@ def test_genes_are_chosen_as_by_rank_without_a_row_for_every_drug_and_gene(spark
         for drug in drugs:
             assert set(changed[changed.drug == drug]["row_ord"]) ^ set(range(0, 60, 2)) == kept[drug]
         assert not changed.duplicated().any()
+
+
+def test_genes_that_vary_little_leave_no_doubt_about_signs(spark):
+    """Together they hold more of a component than its largest loading, but none of them alone."""
+    rng = np.random.default_rng(4)
+    x = np.vstack([10 * rng.normal(size=(2, 6)), np.repeat(rng.normal(size=(4, 6)), 100, axis=0)])
+    rows = spark.createDataFrame(
+        [(g, f"G{g}", 0, list(range(6)), own.tolist(), True) for g, own in enumerate(x)],
+        "row_ord bigint, gene string, block int, cols array<int>, vals array<double>, common boolean")
+    columns = spark.createDataFrame([("d", list(range(6)), 5, 0)], "drug string, cols array<int>, n_train int, part int")
+    members = columns.selectExpr("drug", "part", "0 as block", "cols", "n_train", "cast(array() as array<bigint>) as changed")
+    first = T.line_components(rows, members, columns, 0.5, 3).where("component = 1").first()
+    load = (x[:, :5] - x[:, :5].mean(axis=1, keepdims=True)) @ np.array(first["weight"])
+    assert np.abs(load[:2]).max() ** 2 < (load[3:] ** 2).sum()
+    assert first["sign"] == np.sign(load[np.abs(load).argmax()])
